@@ -86,13 +86,15 @@ def build_transaction_graph(records: DataFrame, order: str,
     creates no duplicates.
     """
     existing = existing or {}
-    customers = dedup_by_key(records.select("account_number", "customer_name", order),
-                             ["account_number"], F.col(order)).drop(order)
-    banks = dedup_by_key(records.select("branch_code", "bank_name", order),
-                         ["branch_code"], F.col(order)).drop(order)
-    txns = dedup_by_key(records.select("transaction_id", "transaction_type", "amount", "currency",
-                                       "transaction_date", "status", "created_at", order),
-                        ["transaction_id"], F.col(order)).drop(order)
+    def first_seen(cols, key):
+        keep = list(dict.fromkeys(cols + [order]))
+        out = dedup_by_key(records.select(*keep), key, F.col(order))
+        return out.select(*key, *[c for c in cols if c not in key])
+
+    customers = first_seen(["account_number", "customer_name"], ["account_number"])
+    banks = first_seen(["branch_code", "bank_name"], ["branch_code"])
+    txns = first_seen(["transaction_id", "transaction_type", "amount", "currency",
+                       "transaction_date", "status", "created_at"], ["transaction_id"])
     made = records.select(F.col("account_number").alias("src"),
                           F.col("transaction_id").alias("dst")).distinct()
     processed = records.select(F.col("transaction_id").alias("src"),

@@ -189,3 +189,12 @@ class FlightSummaryStore:
 
     def summary(self) -> DataFrame:
         return self.summary_table.read()
+
+
+def lookup_key(fact: DataFrame, dim: DataFrame, natural_key: str, dim_name: str,
+               surrogate: str) -> DataFrame:
+    """Replace ``natural_key`` in ``fact`` with the dimension's surrogate id
+    (left join: unknown names get NULL)."""
+    from tessera.sources.tables import broadcast_if_bounded
+    d = dim.select(F.col(dim_name).alias(natural_key), surrogate)
+    return fact.join(broadcast_if_bounded(d, 1_000_000), natural_key, "left").drop(natural_key)
