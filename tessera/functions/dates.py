@@ -50,9 +50,7 @@ def parse_ts(col) -> Column:
     """Strict ISO ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` text -> ``timestamp_ntz``;
     NULL for anything else."""
     c = _col(col)
-    return F.when(c.rlike(ISO_TS_PATTERN), F.try_to_timestamp(
-        c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"))
-        .cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def format_ts(col) -> Column:

@@ -48,54 +48,80 @@ def decode(messages: DataFrame) -> DataFrame:
     JSON string), ``reason`` (first failing check among bad_json,
     missing_field, bad_value, bad_timestamp; NULL for a complete record),
     ``reading_ts`` and ``reading_value``.
+
+    The payload is parsed once; each later step reads the columns of the
+    step before, so no expression is evaluated twice per message.
     """
     payload = F.col("value").cast("string")
-    v = F.try_parse_json(payload)
-    staged = messages.select(
+    parsed = messages.select(
         "partition", "offset", F.col("timestamp").alias("broker_ts"),
-        F.col("value").alias("raw_value"), payload.alias("payload"), v.alias("v"))
-    v = F.col("v")
-    t, val, ts = _field(v, "type"), _field(v, "value"), _field(v, "timestamp")
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-    val_kind = _kind(val)
-    val_text = _as_string(val)
-    val_ok = val_kind.rlike(NUMERIC_VARIANT) | F.coalesce(val_text.rlike(DECIMAL_TEXT), F.lit(False))
-    ts_text = _as_string(ts)
-    ts_parsed = parse_ts(ts_text)
-    reason = (F.when(~is_object, "bad_json")
-              .when(~(_present(t) & _present(val) & _present(ts)), "missing_field")
+        F.col("value").alias("raw_value"), payload.alias("payload"),
+        F.try_parse_json(payload).alias("v"))
+    # valid JSON whose first non-blank character is "{" is an object
+    fields = parsed.select(
+        "partition", "offset", "broker_ts", "raw_value", "payload",
+        (F.col("v").isNotNull() & F.col("payload").rlike(r"^\s*\{")).alias("is_object"),
+        _field(F.col("v"), "type").alias("t"), _field(F.col("v"), "value").alias("val"),
+        _field(F.col("v"), "timestamp").alias("ts"))
+    kinds = fields.select(
+        "partition", "offset", "broker_ts", "raw_value", "payload", "is_object",
+        (_present(F.col("t")) & _present(F.col("val")) & _present(F.col("ts"))).alias("complete"),
+        _as_string(F.col("t")).alias("t_text"), _kind(F.col("val")).alias("val_kind"),
+        _as_string(F.col("val")).alias("val_text"), "val",
+        _as_string(F.col("ts")).alias("ts_text"))
+    values = kinds.select(
+        "*",
+        (F.col("val_kind").rlike(NUMERIC_VARIANT)).alias("val_numeric"),
+        parse_ts(F.col("ts_text")).alias("ts_parsed"))
+    val_ok = F.col("val_numeric") | F.coalesce(F.col("val_text").rlike(DECIMAL_TEXT), F.lit(False))
+    reason = (F.when(~F.col("is_object"), "bad_json")
+              .when(~F.col("complete"), "missing_field")
               .when(~val_ok, "bad_value")
-              .when(ts_parsed.isNull(), "bad_timestamp"))
-    value_d = F.when(val_kind.rlike(NUMERIC_VARIANT), F.variant_get(val, "$", "double")) \
-        .otherwise(val_text.try_cast("double"))
-    return staged.select(
+              .when(F.col("ts_parsed").isNull(), "bad_timestamp"))
+    value_d = F.when(F.col("val_numeric"), F.variant_get(F.col("val"), "$", "double")) \
+        .otherwise(F.col("val_text").try_cast("double"))
+    return values.select(
         "partition", "offset", "broker_ts", "raw_value", "payload",
-        F.when(is_object, _as_string(t)).alias("message_type"),
+        F.when(F.col("is_object"), F.col("t_text")).alias("message_type"),
         reason.alias("reason"),
-        ts_parsed.alias("reading_ts"),
+        F.col("ts_parsed").alias("reading_ts"),
         value_d.alias("reading_value"))
 
 
+def keep_rows(decoded: DataFrame, condition: Column, *cols: Column) -> DataFrame:
+    """Rows of ``decoded`` where ``condition`` holds, projected to ``cols``.
+
+    Written as a generator over a zero-or-one element array instead of a
+    ``where``: a filter on decoded columns would be pushed below the decoding
+    projection with every decoded field re-expanded (the JSON parsed once per
+    reference), while a generator keeps the decoding in one projection where
+    shared subexpressions are evaluated once.
+    """
+    return decoded.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def readings(decoded: DataFrame, types=READING_TYPES) -> DataFrame:
     """Complete records whose type is exactly one of ``types``."""
-    return (decoded.where(F.col("reason").isNull() & F.col("message_type").isin(list(types)))
-            .select("partition", "offset", F.col("message_type").alias("reading_type"),
-                    "reading_ts", F.col("reading_value").alias("value"), "broker_ts"))
+    return keep_rows(decoded,
+                     F.col("reason").isNull() & F.col("message_type").isin(list(types)),
+                     F.col("partition"), F.col("offset"),
+                     F.col("message_type").alias("reading_type"), F.col("reading_ts"),
+                     F.col("reading_value").alias("value"), F.col("broker_ts"))
 
 
 def malformed(decoded: DataFrame) -> DataFrame:
     """Messages that cannot be decoded into a complete record, with reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "payload", "reason")
+    return keep_rows(decoded, F.col("reason").isNotNull(), F.col("partition"), F.col("offset"),
+                     F.col("payload"), F.col("reason"))
 
 
 def routed(decoded: DataFrame, types=READING_TYPES) -> DataFrame:
     """Messages to forward to ``topic_<type>``, bytes unchanged; only the
     type is checked here, completeness is the consumers' business."""
-    return (decoded.where(F.col("message_type").isin(list(types)))
-            .select("partition", "offset",
-                    F.concat(F.lit("topic_"), F.col("message_type")).alias("out_topic"),
-                    F.col("raw_value").alias("value")))
+    return keep_rows(decoded, F.col("message_type").isin(list(types)),
+                     F.col("partition"), F.col("offset"),
+                     F.concat(F.lit("topic_"), F.col("message_type")).alias("out_topic"),
+                     F.col("raw_value").alias("value"))
 
 
 def type_counts(decoded: DataFrame) -> DataFrame:
