@@ -61,18 +61,23 @@ def order_rejects(raw_orders: DataFrame) -> DataFrame:
             .where(F.size("reasons") > 0))
 
 
-def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct raw item rows with normalized ids and the rules they break.
-    Parent checks are left joins on the (small, key-unique) detail keys."""
-    items = raw_items.distinct().select(
+def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
+               distinct: bool = True) -> DataFrame:
+    """Raw item rows (exact repeats once when ``distinct``) with normalized
+    ids and the rules they break. Parent checks are left joins on the
+    key-unique detail parents."""
+    src = raw_items.distinct() if distinct else raw_items
+    items = src.select(
         "*", norm_id("item_id").alias("_iid"), norm_id("order_id").alias("_oid"),
         norm_id("product_id").alias("_pid"))
     known_orders = orders.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_has_order"))
     known_products = products.select(F.col("product_id").alias("_pid"),
                                      F.lit(True).alias("_has_product"))
-    from tessera.sources.tables import broadcast_if_bounded
+    # Both parents hold one row per key. Adaptive execution measures them at
+    # run time and broadcasts whichever turns out small; otherwise the joins
+    # stay shuffled, with skewed partitions (a hot product) split.
     items = (items.join(known_orders, "_oid", "left")
-             .join(broadcast_if_bounded(known_products, 1_000_000), "_pid", "left"))
+             .join(known_products, "_pid", "left"))
     ok_order, ok_product = valid_id("order_id"), valid_id("product_id")
     rules = {
         "bad_item_id": ~valid_id("item_id"),
@@ -91,7 +96,9 @@ def detail_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -
     """One row per normalized valid item id whose order and product are in
     the detail layer; among differing valid rows the smallest by (order,
     product, quantity, price, total price); money rounded to cents."""
-    valid = _tag_items(raw_items, orders, products).where(F.size("reasons") == 0)
+    # exact repeats need no separate de-duplication: the per-id minimum
+    # below absorbs them
+    valid = _tag_items(raw_items, orders, products, distinct=False).where(F.size("reasons") == 0)
     best = valid.groupBy(F.col("_iid").alias("item_id")).agg(F.min(F.struct(
         F.col("_oid").alias("order_id"), F.col("_pid").alias("product_id"),
         "quantity", "price", "total_price")).alias("r"))

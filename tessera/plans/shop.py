@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators import shop as ops
 from tessera.operators import tables as tbl
 from tessera.session import scratch_path
-from tessera.sources.tables import broadcast_if_bounded, read_table
+from tessera.sources.tables import read_table
 
 _RX = r"'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
 
@@ -82,7 +82,7 @@ def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:
     the mart by product id, keeping mart-only rows."""
     items = spark.read.parquet(f"{ns}/dds/order_items")
     products = spark.read.parquet(f"{ns}/dds/products")
-    fresh = ops.product_popularity(items, broadcast_if_bounded(products, 1_000_000))
+    fresh = ops.product_popularity(items, products)
     root = f"{ns}/data_mart/dm_product_popularity"
     pointer = _read_or_none(spark, f"{root}/current")
     if pointer is None:
