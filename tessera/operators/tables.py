@@ -140,22 +140,40 @@ def assign_keys(incoming: DataFrame, existing: DataFrame | None, natural_key: st
 
 
 class VersionedTable:
-    """A Parquet table whose every change is written as a new version
-    folder; readers always see the latest complete version."""
+    """A Parquet table whose every change is written to a new version
+    folder; a one-row pointer table names the latest complete version, so
+    readers never see a half-written version and no folder is written
+    twice. Version folders carry a random suffix, so a rerun after a crash
+    never collides with a partial folder. Assumes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.version = spark, root.rstrip("/"), 0
-        self.path: str | None = None
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _pointer(self):
+        from pyspark.errors import AnalysisException
+        try:
+            return self.spark.read.parquet(f"{self.root}/current").first()
+        except AnalysisException:
+            return None
+
+    @property
+    def path(self) -> str | None:
+        head = self._pointer()
+        return head["path"] if head else None
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
     def replace(self, df: DataFrame) -> DataFrame:
-        self.version += 1
-        path = f"{self.root}/v{self.version:06d}"
+        """Write ``df`` as the next version and point readers at it. ``df``
+        may read the current version: that folder is never touched."""
+        head = self._pointer()
+        version = (head["version"] if head else 0) + 1
+        path = f"{self.root}/versions/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        self.path = path
-        return self.read()
+        (self.spark.createDataFrame([(version, path)], "version int, path string")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/current"))
+        return self.spark.read.parquet(path)
 
 
 class FlightSummaryStore:

@@ -83,19 +83,10 @@ def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:
     items = spark.read.parquet(f"{ns}/dds/order_items")
     products = spark.read.parquet(f"{ns}/dds/products")
     fresh = ops.product_popularity(items, products)
-    root = f"{ns}/data_mart/dm_product_popularity"
-    pointer = _read_or_none(spark, f"{root}/current")
-    if pointer is None:
-        version, merged = 1, fresh
-    else:
-        head = pointer.first()
-        version = head["version"] + 1
-        merged = tbl.upsert(spark.read.parquet(head["path"]), fresh, "product_id")
-    path = f"{root}/versions/v{version:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    (spark.createDataFrame([(version, path)], "version int, path string")
-     .coalesce(1).write.mode("overwrite").parquet(f"{root}/current"))
-    return spark.read.parquet(path)
+    mart = tbl.VersionedTable(spark, f"{ns}/data_mart/dm_product_popularity")
+    if mart.path is None:
+        return mart.replace(fresh)
+    return mart.replace(tbl.upsert(mart.read(), fresh, "product_id"))
 
 
 def run_product_mart(spark: SparkSession, raw_products: DataFrame, raw_orders: DataFrame,

@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL (DuckDB dialect) kept beside each
+"""Building blocks for the expected-result SQL (DuckDB dialect) kept beside each
 query: exact half-away-from-zero rounding written with integer arithmetic,
 matching ``tessera.functions.numeric``."""
 

@@ -82,7 +82,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = 200_000,
 
 def dimension(spark: SparkSession, data_dir: str, name: str,
               max_rows: int = 200_000) -> DataFrame:
-    """A small reference table (airports, aircrafts, seats), broadcast when
+    """A small dimension table (airports, aircrafts, seats), broadcast when
     its size check passes."""
     return broadcast_if_bounded(read_table(spark, data_dir, name), max_rows,
                                 key=table_path(data_dir, name))

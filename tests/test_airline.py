@@ -1,4 +1,4 @@
-"""Airline queries against their reference SQL at sf0.01 and on the odd
+"""Airline queries against their expected-result SQL at sf0.01 and on the odd
 tables (nulls, repeated rows and keys)."""
 
 import os
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_expected_sql(spark, data_root, name, sql, folder):
     data_dir = os.path.join(data_root, folder)
     df = getattr(plans, name)(spark, data_dir)
     ordered = name in ("weekday_load", "top_routes", "top_passengers")

@@ -1,4 +1,4 @@
-"""Jobs and operators without reference SQL: checked against brute-force
+"""Jobs and operators without expected-result SQL: checked against brute-force
 models, exact round trips and the stated error bounds."""
 
 import datetime as dt

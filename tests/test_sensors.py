@@ -1,4 +1,4 @@
-"""Sensor decoding, routing and stream consumers against reference SQL;
+"""Sensor decoding, routing and stream consumers against expected-result SQL;
 restarting a consumer on its checkpoint adds no rows; hand-made messages
 cover each malformed reason."""
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_expected_sql(spark, data_root, name, sql, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(plans, name)(spark, data_dir), sql, data_dir,
                 ordered=name == "sensor_message_type_counts")

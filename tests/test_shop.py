@@ -1,4 +1,4 @@
-"""Shop detail layer and marts against reference SQL, plus job properties:
+"""Shop detail layer and marts against expected-result SQL, plus job properties:
 a rerun adds no detail rows and leaves the mart unchanged; valid plus
 rejected rows cover the raw rows."""
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, sql, folder):
+def test_matches_expected_sql(spark, data_root, name, sql, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(plans, name)(spark, data_dir), sql, data_dir)
 
