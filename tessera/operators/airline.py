@@ -180,11 +180,11 @@ def occupied_seats(boarding_passes: DataFrame, ticket_flights: DataFrame,
     if match_flight:
         return boarding_passes.groupBy("flight_id").agg(
             F.count_distinct("seat_no").alias("occupied_seats"))
-    seats_by_ticket = boarding_passes.select("ticket_no", "seat_no").distinct()
+    # a ticket holds about one pass, so passes join legs directly; the
+    # distinct count is planned as a (flight, seat) aggregate, then a count
     pairs = (ticket_flights.select("ticket_no", "flight_id")
-             .join(seats_by_ticket, "ticket_no")
-             .select("flight_id", "seat_no").distinct())
-    return pairs.groupBy("flight_id").agg(F.count(F.lit(1)).alias("occupied_seats"))
+             .join(boarding_passes.select("ticket_no", "seat_no"), "ticket_no"))
+    return pairs.groupBy("flight_id").agg(F.count_distinct("seat_no").alias("occupied_seats"))
 
 
 def flight_load(flights: DataFrame, seats: DataFrame, boarding_passes: DataFrame,
@@ -243,10 +243,12 @@ def top_routes(ticket_flights: DataFrame, flights: DataFrame, airports: DataFram
 
 
 def top_passengers(tickets: DataFrame, ticket_flights: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` passenger ids with the most legs; ties by id."""
-    legs = ticket_flights.groupBy("ticket_no").agg(F.count(F.lit(1)).alias("legs"))
-    return (tickets.select("ticket_no", "passenger_id").join(legs, "ticket_no")
-            .groupBy("passenger_id").agg(F.sum("legs").cast("long").alias("flights_count"))
+    """The ``k`` passenger ids with the most legs; ties by id. A ticket has
+    about one leg, so legs join tickets directly; the count per passenger is
+    combined map-side, which absorbs very frequent flyers."""
+    return (ticket_flights.select("ticket_no")
+            .join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+            .groupBy("passenger_id").agg(F.count(F.lit(1)).alias("flights_count"))
             .orderBy(F.desc("flights_count"), "passenger_id")
             .limit(k))
 

@@ -92,13 +92,24 @@ def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
     return items.withColumn("reasons", failed_rules(rules))
 
 
+def tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct raw item rows with the sorted names of the rules they break
+    (empty for valid rows)."""
+    return _tag_items(raw_items, orders, products)
+
+
 def detail_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per normalized valid item id whose order and product are in
     the detail layer; among differing valid rows the smallest by (order,
     product, quantity, price, total price); money rounded to cents."""
     # exact repeats need no separate de-duplication: the per-id minimum
-    # below absorbs them
-    valid = _tag_items(raw_items, orders, products, distinct=False).where(F.size("reasons") == 0)
+    # absorbs them
+    return detail_of(_tag_items(raw_items, orders, products, distinct=False))
+
+
+def detail_of(tagged: DataFrame) -> DataFrame:
+    """Detail items from tagged raw rows (see ``detail_items``)."""
+    valid = tagged.where(F.size("reasons") == 0)
     best = valid.groupBy(F.col("_iid").alias("item_id")).agg(F.min(F.struct(
         F.col("_oid").alias("order_id"), F.col("_pid").alias("product_id"),
         "quantity", "price", "total_price")).alias("r"))
@@ -111,7 +122,12 @@ def detail_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -
 def item_rejects(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct raw item rows breaking at least one rule, as landed, with the
     sorted rule names."""
-    return (_tag_items(raw_items, orders, products).where(F.size("reasons") > 0)
+    return rejects_of(_tag_items(raw_items, orders, products))
+
+
+def rejects_of(tagged: DataFrame) -> DataFrame:
+    """Rejected rows from tagged raw rows (see ``item_rejects``)."""
+    return (tagged.where(F.size("reasons") > 0)
             .select("item_id", "order_id", "product_id", "quantity", "price", "total_price",
                     "reasons"))
 

@@ -72,9 +72,13 @@ def load_detail_items(spark: SparkSession, raw_items: DataFrame, ns: str,
     run_id = run_id or uuid.uuid4().hex
     orders = spark.read.parquet(f"{ns}/dds/orders")
     products = spark.read.parquet(f"{ns}/dds/products")
-    _quarantine(ops.item_rejects(raw_items, orders, products), ns, "order_items", run_id)
-    return _append_new(spark, ops.detail_items(raw_items, orders, products),
-                       f"{ns}/dds/order_items", "item_id")
+    # rules are evaluated once; rejects and detail rows both read the result
+    tagged = ops.tag_items(raw_items, orders, products).persist()
+    try:
+        _quarantine(ops.rejects_of(tagged), ns, "order_items", run_id)
+        return _append_new(spark, ops.detail_of(tagged), f"{ns}/dds/order_items", "item_id")
+    finally:
+        tagged.unpersist()
 
 
 def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:
