@@ -44,3 +44,15 @@ def array_mean(col) -> Column:
 def json_field(col, field: str) -> Column:
     """Top-level string field of JSON text; NULL when absent or unparsable."""
     return F.get_json_object(_col(col), f"$.{field}")
+
+
+def decode_json(col, schema) -> Column:
+    """UTF-8 JSON text or bytes -> record typed by ``schema``; malformed
+    input gives NULL fields (see the sensor decoder for exact checks)."""
+    c = _col(col)
+    return F.from_json(c.cast("string"), schema)
+
+
+def encode_json(*cols) -> Column:
+    """Columns -> one JSON object text."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]))

@@ -216,3 +216,62 @@ def lookup_key(fact: DataFrame, dim: DataFrame, natural_key: str, dim_name: str,
     from tessera.sources.tables import broadcast_if_bounded
     d = dim.select(F.col(dim_name).alias(natural_key), surrogate)
     return fact.join(broadcast_if_bounded(d, 1_000_000), natural_key, "left").drop(natural_key)
+
+
+def ensure_table(spark: SparkSession, name: str, columns_ddl: str,
+                 defaults: dict | None = None, location: str | None = None) -> None:
+    """Create the table's database (layer) and the table itself if absent.
+    ``columns_ddl`` is ``"id BIGINT, status STRING"``; ``defaults`` maps a
+    column to a SQL default used when an insert omits the column."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    cols = []
+    for part in columns_ddl.split(","):
+        col_name = part.strip().split()[0]
+        default = (defaults or {}).get(col_name)
+        cols.append(part.strip() + (f" DEFAULT {default}" if default is not None else ""))
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet{where}")
+
+
+def define_view(spark: SparkSession, name: str, query) -> DataFrame:
+    """A named live query: ``query`` is SQL text or a DataFrame."""
+    df = spark.sql(query) if isinstance(query, str) else query
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def explode_multivalued(df: DataFrame, col: str, sep: str = ",") -> DataFrame:
+    """First normal form: one row per trimmed, non-empty piece of ``col``
+    split on the literal ``sep``; repeated pieces of one row count once."""
+    import re
+    others = [c for c in df.columns if c != col]
+    pieces = F.array_distinct(F.filter(F.transform(F.split(F.col(col), re.escape(sep)),
+                                                   lambda x: F.trim(x)),
+                                       lambda x: x != ""))
+    return df.select(*others, F.explode(pieces).alias(col))
+
+
+def decompose(df: DataFrame, dependencies: dict) -> dict:
+    """Second/third normal form by declared functional dependencies
+    ``{determinant: [dependent, ...]}`` (a determinant is a column or a
+    tuple of columns). Returns, per determinant, the entity table (one row
+    per determinant value with its dependents when they are unique) and the
+    violations (determinant values with more than one dependent tuple)."""
+    out = {}
+    for det, deps in dependencies.items():
+        key = [det] if isinstance(det, str) else list(det)
+        pairs = df.select(*key, *deps).distinct()
+        counts = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        entity = pairs.join(counts.where("_n = 1").select(*key), key, "left_semi")
+        out["_".join(key)] = {"entity": entity,
+                              "violations": counts.where("_n > 1").withColumnRenamed("_n", "variants")}
+    return out
+
+
+def denormalize(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """One wide table: ``fact`` inner-joined with each ``(dimension, keys)``."""
+    out = fact
+    for dim, keys in dims:
+        out = out.join(dim, keys)
+    return out

@@ -193,9 +193,18 @@ def sink_malformed(stream: DataFrame, path: str, checkpoint: str):
     return to_table(malformed(decode(stream)), path, checkpoint)
 
 
-def route_topics(stream: DataFrame, path: str, checkpoint: str):
-    """Router: forward messages to a sink partitioned by ``out_topic``."""
-    return to_table(routed(decode(stream)), path, checkpoint, partition_by=["out_topic"])
+def route_topics(stream: DataFrame, path: str | None, checkpoint: str, kafka: dict | None = None):
+    """Router: forward messages to a sink partitioned by ``out_topic`` --
+    a Parquet folder at ``path``, or with ``kafka`` producer options
+    (``kafka.bootstrap.servers``, ...) the Kafka topic named in each row."""
+    rows = routed(decode(stream))
+    if not kafka:
+        return to_table(rows, path, checkpoint, partition_by=["out_topic"])
+    w = (rows.select(F.col("out_topic").alias("topic"), "value").writeStream.format("kafka")
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    for k, v in kafka.items():
+        w = w.option(k, v)
+    return w.start()
 
 
 def run_sensor_pipeline(spark: SparkSession, source: str, target: str,
