@@ -576,3 +576,16 @@ def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_route_passengers(_t(spark, data_dir, "ticket_flights"),
                                        _t(spark, data_dir, "tickets"),
                                        _t(spark, data_dir, "flights"))
+
+
+def flights_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per airport code, busiest first (ties by code)."""
+    from tessera.operators.relational import value_counts
+    flights = _t(spark, data_dir, "flights")
+    return value_counts(flights, "departure_airport").withColumnRenamed("count", "flights")
+
+
+FLIGHTS_PER_AIRPORT_SQL = """
+SELECT departure_airport, count(*) AS flights FROM flights GROUP BY 1
+ORDER BY flights DESC, departure_airport NULLS LAST
+"""

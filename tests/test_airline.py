@@ -38,6 +38,7 @@ CASES = [
     ("passenger_email_domains", plans.PASSENGER_EMAIL_DOMAINS_SQL),
     ("route_number_dependency", plans.ROUTE_NUMBER_DEPENDENCY_SQL),
     ("ticket_legs_wide", plans.TICKET_LEGS_WIDE_SQL),
+    ("flights_per_airport", plans.FLIGHTS_PER_AIRPORT_SQL),
 ]
 
 
@@ -46,5 +47,5 @@ CASES = [
 def test_matches_expected_sql(spark, data_root, name, sql, folder):
     data_dir = os.path.join(data_root, folder)
     df = getattr(plans, name)(spark, data_dir)
-    ordered = name in ("weekday_load", "top_routes", "top_passengers")
+    ordered = name in ("weekday_load", "top_routes", "top_passengers", "flights_per_airport")
     assert_same(df, sql, data_dir, ordered=ordered)
