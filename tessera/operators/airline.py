@@ -191,6 +191,7 @@ def flight_load(flights: DataFrame, seats: DataFrame, boarding_passes: DataFrame
                 ticket_flights: DataFrame, match_flight: bool = False) -> DataFrame:
     """Per flight whose aircraft has seats: total seats, occupied seats (0
     when nobody boarded) and the load percentage (2 dp, may exceed 100)."""
+    # one row per aircraft of the (size-checked) seats table
     seat_counts = seats.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("total_seats"))
     occ = occupied_seats(boarding_passes, ticket_flights, match_flight)
     base = (flights.select("flight_id", "scheduled_departure", "aircraft_code")
@@ -264,8 +265,9 @@ def passenger_boardings(boarding_passes: DataFrame, tickets: DataFrame, seats: D
     """``(boarding_no, passenger_id)`` for passengers in ``ids`` (a one-column
     DataFrame) with boarding number below ``below``. Seats join on seat
     number alone, so a pass repeats once per aircraft having that seat."""
+    from tessera.sources.tables import broadcast_if_bounded
     chosen = tickets.select("ticket_no", "book_ref", "passenger_id").join(
-        F.broadcast(ids.select("passenger_id").distinct()), "passenger_id")
+        broadcast_if_bounded(ids.select("passenger_id").distinct(), 100_000), "passenger_id")
     passes = boarding_passes.where(F.col("boarding_no") < below).select(
         "ticket_no", "boarding_no", "seat_no")
     return (passes.join(chosen, "ticket_no")
@@ -351,7 +353,7 @@ def route_schedule(flights: DataFrame, aircrafts: DataFrame, ticket_flights: Dat
                    "departure_airport")
              .join(_names(airports, "arrival").select("arrival_airport", "arrival_airport_name"),
                    "arrival_airport")
-             .join(F.broadcast(route), ["departure_airport_name", "arrival_airport_name"]))
+             .join(F.broadcast(route.limit(1)), ["departure_airport_name", "arrival_airport_name"]))
     fares = legs_per_flight(ticket_flights)
     return (named.join(aircrafts.select("aircraft_code", "model"), "aircraft_code")
             .join(fares, "flight_id")
@@ -380,7 +382,8 @@ def one_stop_routes(flights: DataFrame, airports: DataFrame, origin: DataFrame)
     the flights.
     """
     pairs = flights.select("departure_airport", "arrival_airport").distinct()
-    first = (pairs.join(F.broadcast(origin),
+    from tessera.sources.tables import broadcast_if_bounded
+    first = (pairs.join(broadcast_if_bounded(origin, 100_000),
                         pairs.departure_airport == origin.origin_airport)
              .select("origin_airport", F.col("arrival_airport").alias("connection_airport")))
     second = pairs.select(F.col("departure_airport").alias("connection_airport"),

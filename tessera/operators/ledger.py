@@ -107,6 +107,6 @@ def client_statement(ledger: DataFrame, client_of: Column, client: DataFrame) ->
     """Accepted rows of the client in the one-row ``client`` frame, ordered
     by account then ledger position."""
     return (ledger.where("accepted").withColumn("client_id", client_of)
-            .join(F.broadcast(client), "client_id")
+            .join(F.broadcast(client.select("client_id").limit(1)), "client_id")
             .orderBy("account", "pos")
             .select("account", "txn_type", "amount", "ts"))

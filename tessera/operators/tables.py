@@ -275,3 +275,14 @@ def denormalize(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> Dat
     for dim, keys in dims:
         out = out.join(dim, keys)
     return out
+
+
+def replace_rows(df: DataFrame, path: str) -> None:
+    """Delete everything at ``path`` and load ``df`` there (overwrite).
+    Refuses when ``df`` itself reads from ``path``: its files would be
+    removed before they are read; write a new version instead
+    (``VersionedTable``)."""
+    target = path.rstrip("/")
+    if any(f.split("://")[-1].startswith(target.split("://")[-1] + "/") for f in df.inputFiles()):
+        raise ValueError(f"{path} is read by the plan being written; write a new version instead")
+    df.write.mode("overwrite").parquet(path)

@@ -216,3 +216,12 @@ def test_value_counts_and_count_where(spark):
 def test_dedup_by_key(spark, keep, expected):
     df = spark.createDataFrame([(1, "x2", 2), (1, "x1", 1), (1, "x3", 3)], "k long, v string, seq long")
     assert relational.dedup_by_key(df, ["k"], F.col("seq"), keep).first().v == expected
+
+
+def test_replace_rows_refuses_its_own_input(spark, tmp_out):
+    path = f"{tmp_out}/t"
+    tables.replace_rows(spark.createDataFrame([(1,)], "k int"), path)
+    tables.replace_rows(spark.createDataFrame([(2,), (3,)], "k int"), path)
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [2, 3]
+    with pytest.raises(ValueError):
+        tables.replace_rows(spark.read.parquet(path).where("k > 2"), path)
