@@ -60,3 +60,26 @@ def test_reasons_on_hand_made_messages(spark):
         "bad_value", "bad_timestamp", "bad_timestamp", None, None]
     kinds = {r["offset"]: r["reading_type"] for r in s.readings(d).collect()}
     assert kinds == {0: "temperature", 1: "humidity"}
+
+
+def test_incremental_runs_neither_lose_nor_repeat(spark, sf0001, tmp_out):
+    from pyspark.sql import functions as F
+    from tessera.sources.tables import read_table
+    msgs = read_table(spark, sf0001, "sensor_messages")
+    cut = msgs.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    early, late = msgs.where(F.col("timestamp") <= cut), msgs.where(F.col("timestamp") > cut)
+    early.coalesce(1).write.parquet(f"{tmp_out}/topic/part1")
+    land = f"{tmp_out}/topic"
+
+    def consume():
+        stream = spark.readStream.schema(msgs.schema).option("recursiveFileLookup", True) \
+            .parquet(land)
+        s.sink_readings(stream, "humidity", f"{tmp_out}/hum", f"{tmp_out}/ckpt").awaitTermination()
+        return spark.read.parquet(f"{tmp_out}/hum")
+
+    first = consume().count()
+    late.coalesce(1).write.parquet(f"{tmp_out}/topic/part2")
+    both = consume()
+    expected = s.readings(s.decode(msgs), ("humidity",))
+    assert 0 < first < both.count() == expected.count()
+    assert both.select("partition", "offset").distinct().count() == both.count()
