@@ -13,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tessera.functions.dates import parse_ts
 from tessera.sources.schemas import SENSOR_MESSAGES
 
+# Declared payload of a sensor message: each field and the type it decodes to.
+PAYLOAD_SCHEMA = T.StructType([T.StructField("type", T.StringType()),
+                               T.StructField("value", T.DoubleType()),
+                               T.StructField("timestamp", T.TimestampNTZType())])
+
 READING_TYPES = ("temperature", "humidity")
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
@@ -49,8 +56,9 @@ def decode(messages: DataFrame) -> DataFrame:
     missing_field, bad_value, bad_timestamp; NULL for a complete record),
     ``reading_ts`` and ``reading_value``.
 
-    The payload is parsed once; each later step reads the columns of the
-    step before, so no expression is evaluated twice per message.
+    Fields are decoded to the types of ``PAYLOAD_SCHEMA``. The payload is
+    parsed once; each later step reads the columns of the step before, so
+    no expression is evaluated twice per message.
     """
     payload = F.col("value").cast("string")
     parsed = messages.select(
@@ -80,12 +88,13 @@ def decode(messages: DataFrame) -> DataFrame:
               .when(F.col("ts_parsed").isNull(), "bad_timestamp"))
     value_d = F.when(F.col("val_numeric"), F.variant_get(F.col("val"), "$", "double")) \
         .otherwise(F.col("val_text").try_cast("double"))
+    typed = {f.name: f.dataType for f in PAYLOAD_SCHEMA.fields}
     return values.select(
         "partition", "offset", "broker_ts", "raw_value", "payload",
-        F.when(F.col("is_object"), F.col("t_text")).alias("message_type"),
+        F.when(F.col("is_object"), F.col("t_text")).cast(typed["type"]).alias("message_type"),
         reason.alias("reason"),
-        F.col("ts_parsed").alias("reading_ts"),
-        value_d.alias("reading_value"))
+        F.col("ts_parsed").cast(typed["timestamp"]).alias("reading_ts"),
+        value_d.cast(typed["value"]).alias("reading_value"))
 
 
 def keep_rows(decoded: DataFrame, condition: Column, *cols: Column) -> DataFrame:
