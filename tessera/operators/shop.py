@@ -61,11 +61,11 @@ def order_rejects(raw_orders: DataFrame) -> DataFrame:
             .where(F.size("reasons") > 0))
 
 
-def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
-               distinct: bool = True) -> DataFrame:
+def _item_rules(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
+                distinct: bool = True) -> tuple[DataFrame, dict]:
     """Raw item rows (exact repeats once when ``distinct``) with normalized
-    ids and the rules they break. Parent checks are left joins on the
-    key-unique detail parents."""
+    ids and parent flags, and the rules as broken-conditions. Parent checks
+    are left joins on the key-unique detail parents."""
     src = raw_items.distinct() if distinct else raw_items
     items = src.select(
         "*", norm_id("item_id").alias("_iid"), norm_id("order_id").alias("_oid"),
@@ -89,9 +89,25 @@ def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
         "unknown_order": ok_order & F.col("_has_order").isNull(),
         "unknown_product": ok_product & F.col("_has_product").isNull(),
     }
+    return items, rules
+
+
+def _tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
+               distinct: bool = True) -> DataFrame:
+    """Raw item rows with the sorted names of the rules they break."""
+    items, rules = _item_rules(raw_items, orders, products, distinct)
     return items.withColumn("reasons", failed_rules(rules))
 
 
+def _valid_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw item rows breaking no rule: one boolean per row, no rule names."""
+    items, rules = _item_rules(raw_items, orders, products, distinct=False)
+    broken = F.lit(False)
+    for cond in rules.values():
+        broken = broken | F.coalesce(cond, F.lit(False))
+    return items.where(~broken).withColumn("reasons", F.array().cast("array<string>"))
+
+
 def tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct raw item rows with the sorted names of the rules they break
     (empty for valid rows)."""
@@ -104,7 +120,7 @@ def detail_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -
     product, quantity, price, total price); money rounded to cents."""
     # exact repeats need no separate de-duplication: the per-id minimum
     # absorbs them
-    return detail_of(_tag_items(raw_items, orders, products, distinct=False))
+    return detail_of(_valid_items(raw_items, orders, products))
 
 
 def detail_of(tagged: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 from tessera.streaming import sensors as s
 
 
 def _decoded(spark, data_dir):
-    return s.decode(read_table(spark, data_dir, "sensor_messages"))
+    # every message is parsed; spread the rows when the scan is coarse
+    return s.decode(spread(read_table(spark, data_dir, "sensor_messages")))
 
 
 def sensor_stream_routing(spark: SparkSession, data_dir: str,

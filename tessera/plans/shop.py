@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators import shop as ops
 from tessera.operators import tables as tbl
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 _RX = r"'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
 
@@ -119,8 +119,9 @@ def assign_product_keys(spark: SparkSession, raw_products: DataFrame, path: str)
 # --------------------------------------------------------------------------
 
 def _raw(spark, data_dir):
+    # items get per-row id validation; spread them when the scan is coarse
     return (read_table(spark, data_dir, "shop_products"), read_table(spark, data_dir, "shop_orders"),
-            read_table(spark, data_dir, "shop_order_items"))
+            spread(read_table(spark, data_dir, "shop_order_items")))
 
 
 def _pure_detail(spark, data_dir):

@@ -86,3 +86,14 @@ def dimension(spark: SparkSession, data_dir: str, name: str,
     its size check passes."""
     return broadcast_if_bounded(read_table(spark, data_dir, name), max_rows,
                                 key=table_path(data_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute ``df`` round-robin when its scan yields fewer partitions
+    than the session's default parallelism (a few large files or row groups),
+    so costly per-row work that follows runs on every core. Inputs that are
+    already split finely enough are returned unchanged, without a shuffle."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

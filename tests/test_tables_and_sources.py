@@ -76,3 +76,13 @@ def test_json_records_and_csv(spark, tmp_out):
     assert relational.filter_range(people, "age", 25, 41).count() == 1
     assert relational.filter_range(people, "age", 25, 41, closed=True).count() == 3
     assert relational.mean_where(people, "age", F.col("gender") == "Female").first()[0] == 27.5
+
+
+def test_spread_only_when_coarse(spark):
+    from tessera.sources.tables import spread
+    want = spark.sparkContext.defaultParallelism
+    coarse = spark.range(100).coalesce(1)
+    assert spread(coarse).rdd.getNumPartitions() == want
+    fine = spark.range(100).repartition(want + 2)
+    assert spread(fine) is fine
+    assert sorted(r.id for r in spread(coarse).collect()) == list(range(100))
