@@ -261,13 +261,17 @@ def frequent_passengers(tickets: DataFrame, k: int = 2) -> DataFrame:
 
 
 def passenger_boardings(boarding_passes: DataFrame, tickets: DataFrame, seats: DataFrame,
-                        bookings: DataFrame, ids: DataFrame, below: int = 100) -> DataFrame:
+                        bookings: DataFrame, ids: DataFrame, below: int = 100,
+                        ids_bounded: bool = False) -> DataFrame:
     """``(boarding_no, passenger_id)`` for passengers in ``ids`` (a one-column
     DataFrame) with boarding number below ``below``. Seats join on seat
-    number alone, so a pass repeats once per aircraft having that seat."""
+    number alone, so a pass repeats once per aircraft having that seat.
+    ``ids_bounded`` says ``ids`` is already small by construction (a top-k);
+    otherwise its size is checked before it is broadcast."""
     from tessera.sources.tables import broadcast_if_bounded
-    chosen = tickets.select("ticket_no", "book_ref", "passenger_id").join(
-        broadcast_if_bounded(ids.select("passenger_id").distinct(), 100_000), "passenger_id")
+    wanted = ids.select("passenger_id").distinct()
+    wanted = F.broadcast(wanted) if ids_bounded else broadcast_if_bounded(wanted, 100_000)
+    chosen = tickets.select("ticket_no", "book_ref", "passenger_id").join(wanted, "passenger_id")
     passes = boarding_passes.where(F.col("boarding_no") < below).select(
         "ticket_no", "boarding_no", "seat_no")
     return (passes.join(chosen, "ticket_no")
@@ -371,7 +375,8 @@ def busiest_departure_airport(flights: DataFrame) -> DataFrame:
             .select(F.col("departure_airport").alias("origin_airport")))
 
 
-def one_stop_routes(flights: DataFrame, airports: DataFrame, origin: DataFrame) -> DataFrame:
+def one_stop_routes(flights: DataFrame, airports: DataFrame, origin: DataFrame,
+                    origin_bounded: bool = False) -> DataFrame:
     """Distinct origin -> connection -> destination airports with one stop
     from the airport in the one-row ``origin`` (``origin_airport``), the
     destination differing from the origin, with the three names. Timing is
@@ -383,7 +388,8 @@ def one_stop_routes(flights: DataFrame, airports: DataFrame, origin: DataFrame)
     """
     pairs = flights.select("departure_airport", "arrival_airport").distinct()
     from tessera.sources.tables import broadcast_if_bounded
-    first = (pairs.join(broadcast_if_bounded(origin, 100_000),
+    origin = F.broadcast(origin) if origin_bounded else broadcast_if_bounded(origin, 100_000)
+    first = (pairs.join(origin,
                         pairs.departure_airport == origin.origin_airport)
              .select("origin_airport", F.col("arrival_airport").alias("connection_airport")))
     second = pairs.select(F.col("departure_airport").alias("connection_airport"),

@@ -324,9 +324,11 @@ def passenger_boardings(spark: SparkSession, data_dir: str, ids: list[str] | Non
         chosen = ops.frequent_passengers(tickets, 2)
     else:
         chosen = spark.createDataFrame([(i,) for i in ids], "passenger_id string")
+    # both choices are small by construction: a top-2 or a literal list
     return ops.passenger_boardings(_t(spark, data_dir, "boarding_passes"), tickets,
                                    _dim(spark, data_dir, "seats"),
-                                   _t(spark, data_dir, "bookings"), chosen, below)
+                                   _t(spark, data_dir, "bookings"), chosen, below,
+                                   ids_bounded=True)
 
 
 PASSENGER_BOARDINGS_SQL = """
@@ -368,7 +370,7 @@ def one_stop_routes(spark: SparkSession, data_dir: str, origin: str | None = Non
         origin_df = ops.busiest_departure_airport(flights)
     else:
         origin_df = spark.createDataFrame([(origin,)], "origin_airport string")
-    return ops.one_stop_routes(flights, airports, origin_df)
+    return ops.one_stop_routes(flights, airports, origin_df, origin_bounded=True)
 
 
 def register_one_stop_routes(spark: SparkSession, flights: DataFrame, airports: DataFrame,
