@@ -172,3 +172,21 @@ def extract_to_catalog(spark: SparkSession, tables: dict[str, str | None], datab
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Airline tables and the numeric key each full scan is split on (None: one scan).
+AIRLINE_TABLES = {"airports": None, "aircrafts": None, "seats": None, "flights": "flight_id",
+                  "bookings": None, "tickets": None, "ticket_flights": "flight_id",
+                  "boarding_passes": "flight_id"}
+
+
+def airline_db_extract(spark: SparkSession, data_dir: str | None = None,
+                       database: str = "airline_raw", url: str | None = None,
+                       num_partitions: int = 64) -> DataFrame:
+    """Copy the airline tables into catalog database ``database``: over JDBC
+    from ``url`` (key-range partitioned scans), or from a folder of Parquet
+    tables ``data_dir``. Returns rows per copied table."""
+    from tessera.sources.tables import read_table
+    read = None if url else (lambda name: read_table(spark, data_dir, name))
+    return extract_to_catalog(spark, AIRLINE_TABLES, database, url=url,
+                              num_partitions=num_partitions, read=read)

@@ -86,3 +86,12 @@ def test_spread_only_when_coarse(spark):
     fine = spark.range(100).repartition(want + 2)
     assert spread(fine) is fine
     assert sorted(r.id for r in spread(coarse).collect()) == list(range(100))
+
+
+def test_airline_extract_to_catalog(spark, sf0001):
+    from tessera.plans import warehouse
+    from tessera.sources.tables import read_table
+    counts = {r.table: r.rows for r in warehouse.airline_db_extract(
+        spark, sf0001, database="airline_copy").collect()}
+    assert counts["flights"] == read_table(spark, sf0001, "flights").count()
+    assert spark.table("airline_copy.seats").count() == counts["seats"] > 0
