@@ -1,10 +1,13 @@
 """Airline analytics over flights, tickets, legs, passes, seats and airports.
 
-Every operator takes DataFrames and returns a lazy DataFrame. Fact tables
-(ticket legs, passes, bookings) are aggregated to one row per flight or
-ticket *before* they meet a dimension, so the wide shuffles carry partial
-sums instead of raw legs. Dimensions (airports, aircrafts, seats) are small
-and are broadcast by the caller after a size check (see
+Every operator takes DataFrames and returns a lazy DataFrame. Where an
+aggregate shrinks the data (legs per flight: hundreds to one), fact tables
+are aggregated *before* they meet flights or airports, so the wide shuffles
+carry partial sums instead of raw legs; where it would not (legs or passes
+per ticket: about one), they join directly and save a shuffle. Groups that
+can be very large (a hub airport, a frequent flyer) are only ever counted or
+summed, which Spark combines map-side. Dimensions (airports, aircrafts,
+seats) are small and are broadcast by the caller after a size check (see
 ``tessera.sources.tables.dimension``).
 """
 
