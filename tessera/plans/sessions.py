@@ -1,8 +1,9 @@
 """Session statistics job: count, clean, stage, append a summary row.
 
-Layout of a namespace folder ``ns``: ``ns/stage/session_stats`` (replaced
-on each run, as a new version) and ``ns/mart/session_summary`` (one row
-appended per run, with its run id and time)."""
+Layout of a namespace folder ``ns``: ``ns/stage/session_stats`` (one stage
+table, replaced on each run by writing a new version and moving its
+pointer) and ``ns/mart/session_summary`` (one row appended per run, with
+its run id and time)."""
 
 from __future__ import annotations
 
@@ -22,7 +23,7 @@ def run_session_summary(spark: SparkSession, sessions: DataFrame, events: DataFr
     row appended to the mart. Returns this run's summary row."""
     run_id = run_id or uuid.uuid4().hex
     stats = ops.filter_positive(ops.session_event_counts(sessions, events))
-    stage = VersionedTable(spark, f"{ns}/stage/session_stats/run_id={run_id}")
+    stage = VersionedTable(spark, f"{ns}/stage/session_stats")
     staged = stage.replace(stats)
     summary = ops.session_summary(staged).select(
         F.lit(run_id).alias("run_id"), F.current_timestamp().alias("computed_at"),

@@ -49,3 +49,21 @@ def test_matches_expected_sql(spark, data_root, name, sql, folder):
     df = getattr(plans, name)(spark, data_dir)
     ordered = name in ("weekday_load", "top_routes", "top_passengers", "flights_per_airport")
     assert_same(df, sql, data_dir, ordered=ordered)
+
+
+def test_table_functions(spark, sf001):
+    from pyspark.sql import functions as F
+    from tessera.sources.tables import read_table
+    all_stats = {r.departure_airport: r for r in plans.airport_delay_stats(spark, sf001).collect()}
+    code = sorted(all_stats)[0]
+    one = spark.sql("SELECT * FROM airport_delay_stats(:c)", args={"c": code}).collect()
+    assert len(one) == 1 and one[0] == all_stats[code]
+    assert spark.sql("SELECT * FROM airport_delay_stats('???')").count() == 0
+    routes = plans.one_stop_routes(spark, sf001)
+    origin = routes.first().origin_airport
+    via_sql = spark.sql("SELECT * FROM one_stop_routes(:c)", args={"c": origin})
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, routes.collect()))
+    flights = read_table(spark, sf001, "flights")
+    other = flights.where(F.col("departure_airport") != origin).first().departure_airport
+    assert spark.sql("SELECT * FROM one_stop_routes(:c)", args={"c": other}).count() == \
+        plans.one_stop_routes(spark, sf001, other).count()

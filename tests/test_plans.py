@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import airline, sensors, shop
+from tessera.sources.tables import read_table
 
 
 def _plan(df):
@@ -49,6 +50,9 @@ def test_monthly_layout_prunes_partitions(spark, sf001, tmp_out):
     airline.flights_monthly_layout(spark, sf001, out).collect()
     parts = [p for p in os.listdir(out) if p.startswith("yyyymm=")]
     assert len(parts) >= 2
+    back = spark.read.parquet(out).drop("yyyymm")
+    source = read_table(spark, sf001, "flights")
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
     one = int(sorted(parts)[0].split("=")[1])
     df = spark.read.parquet(out).where(F.col("yyyymm") == one)
     assert "PartitionFilters: [isnotnull(yyyymm" in _plan(df)

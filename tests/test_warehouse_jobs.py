@@ -54,6 +54,9 @@ def test_session_job_appends_one_row_per_run(spark, tmp_out):
     assert (first.avg_duration_sec, first.avg_event_count) == (15.0, 1.5)
     session_jobs.run_session_summary(spark, s, e, tmp_out)
     assert spark.read.parquet(f"{tmp_out}/mart/session_summary").count() == 2
+    from tessera.operators.tables import VersionedTable
+    stage = VersionedTable(spark, f"{tmp_out}/stage/session_stats")
+    assert stage.read().count() == 2 and stage.path.split("/")[-1].startswith("v000002")
 
 
 def test_spend_mart_is_replaced_not_appended(spark, tmp_out):
