@@ -555,3 +555,18 @@ def last_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep the row with the largest ``order`` per ``key``."""
     w = Window.partitionBy(key).orderBy(F.desc(order))
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def route_delay_stats(flights: DataFrame) -> DataFrame:
+    """Per directed route: departed flights and the minimum, maximum and mean
+    (2 dp) departure delay in seconds; routes with no departed flight have
+    zero flights and NULL delays."""
+    us = departure_delay_us(flights)
+    g = flights.groupBy("departure_airport", "arrival_airport").agg(
+        F.count(us).alias("departed"), F.min(us).alias("min_us"), F.max(us).alias("max_us"),
+        F.sum(us).alias("sum_us"))
+    return g.select("departure_airport", "arrival_airport", "departed",
+                    _us_to_seconds(F.col("min_us")).alias("min_delay"),
+                    _us_to_seconds(F.col("max_us")).alias("max_delay"),
+                    round_ratio(F.col("sum_us"), F.col("departed") * F.lit(1_000_000), 2,
+                                "decimal(18,2)").alias("avg_delay"))

@@ -591,3 +591,17 @@ FLIGHTS_PER_AIRPORT_SQL = """
 SELECT departure_airport, count(*) AS flights FROM flights GROUP BY 1
 ORDER BY flights DESC, departure_airport NULLS LAST
 """
+
+
+def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delay statistics per directed route."""
+    return ops.route_delay_stats(_t(spark, data_dir, "flights"))
+
+
+ROUTE_DELAY_STATS_SQL = f"""
+SELECT departure_airport, arrival_airport, count({q.delay_us()}) AS departed,
+  {q.us_to_seconds(f"min({q.delay_us()})")} AS min_delay,
+  {q.us_to_seconds(f"max({q.delay_us()})")} AS max_delay,
+  {q.ratio(f"sum({q.delay_us()})", f"count({q.delay_us()}) * 1000000", 2, "DECIMAL(18,2)")} AS avg_delay
+FROM flights GROUP BY 1, 2
+"""

@@ -139,3 +139,15 @@ SELECT "partition", "offset", reading_type, reading_ts, broker_ts,
   (epoch_us(broker_ts) - epoch_us(reading_ts)) / 1000000.0 AS lag_seconds
 FROM r WHERE epoch_us(broker_ts) - epoch_us(reading_ts) > 300000000
 """
+
+
+def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per type and day with their range and mean."""
+    return s.daily_reading_stats(_decoded(spark, data_dir))
+
+
+SENSOR_DAILY_STATS_SQL = f"""WITH {_DECODED}
+SELECT reading_type, CAST(reading_ts AS DATE) AS day, count(*) AS readings,
+  min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
+FROM r GROUP BY 1, 2
+"""

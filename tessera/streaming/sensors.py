@@ -233,3 +233,13 @@ def run_sensor_pipeline(spark: SparkSession, source: str, target: str,
     for q in queries:
         q.awaitTermination()
     return paths
+
+
+def daily_reading_stats(decoded: DataFrame) -> DataFrame:
+    """Per reading type and calendar day of the payload time: readings and
+    the smallest, largest and mean value (re-sent copies count again, as
+    they are stored)."""
+    r = readings(decoded)
+    return (r.groupBy("reading_type", F.to_date("reading_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
+                 F.max("value").alias("max_value"), F.avg("value").alias("avg_value")))

@@ -39,6 +39,7 @@ CASES = [
     ("route_number_dependency", plans.ROUTE_NUMBER_DEPENDENCY_SQL),
     ("ticket_legs_wide", plans.TICKET_LEGS_WIDE_SQL),
     ("flights_per_airport", plans.FLIGHTS_PER_AIRPORT_SQL),
+    ("route_delay_stats", plans.ROUTE_DELAY_STATS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("sensor_topic_routing", plans.SENSOR_TOPIC_ROUTING_SQL),
     ("sensor_message_type_counts", plans.SENSOR_MESSAGE_TYPE_COUNTS_SQL),
     ("sensor_late_readings", plans.SENSOR_LATE_READINGS_SQL),
+    ("sensor_daily_stats", plans.SENSOR_DAILY_STATS_SQL),
 ]
 
 
