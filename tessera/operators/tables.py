@@ -36,17 +36,19 @@ def staging_table(spark: SparkSession, df: DataFrame, name: str):
 def last_per_key(df: DataFrame, key, order: str) -> DataFrame:
     """The row with the largest ``order`` per key, as a partial aggregate
     (``max_by``), so a key with very many rows is combined map-side."""
+    from tessera.operators.relational import pick_by
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    g = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_r"))
+    g = df.groupBy(*keys).agg(pick_by(F.struct(*others), F.col(order), "last").alias("_r"))
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
 def first_per_key(df: DataFrame, key, order: str) -> DataFrame:
     """The row with the smallest ``order`` per key (``min_by``)."""
+    from tessera.operators.relational import pick_by
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    g = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("_r"))
+    g = df.groupBy(*keys).agg(pick_by(F.struct(*others), F.col(order), "first").alias("_r"))
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 

@@ -225,3 +225,11 @@ def test_replace_rows_refuses_its_own_input(spark, tmp_out):
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == [2, 3]
     with pytest.raises(ValueError):
         tables.replace_rows(spark.read.parquet(path).where("k > 2"), path)
+
+
+def test_dedup_keeps_groups_whose_order_is_null(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "b", None), (2, "c", 5)],
+                               "k long, v string, seq long")
+    first = {r.k: r.v for r in relational.dedup_by_key(df, ["k"], F.col("seq")).collect()}
+    last = {r.k: r.v for r in relational.dedup_by_key(df, ["k"], F.col("seq"), "last").collect()}
+    assert first == {1: "a", 2: "c"} and last == {1: "a", 2: "c"}
