@@ -25,8 +25,8 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)(\d+)")
-# Day 0 of Excel's 1900 date system as a Unix day number (1899-12-30).
-EXCEL_EPOCH_UNIX_DAYS = -25569
+# Day 0 of Excel's 1900 date system.
+EXCEL_EPOCH = "1899-12-30 00:00:00"
 
 
 def _col_index(letters: str) -> int:
@@ -110,10 +110,12 @@ def read_excel(spark: SparkSession, path: str, schema: T.StructType,
     for i, f in enumerate(schema.fields):
         c = F.col(f"c{i}")
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            serial = c.try_cast("double")
-            as_ts = F.when(serial.isNotNull(), F.timestamp_seconds(
-                ((serial + F.lit(EXCEL_EPOCH_UNIX_DAYS)) * 86400).cast("decimal(20,6)")
-            ).cast("timestamp_ntz")).otherwise(c.try_cast("timestamp_ntz"))
+            serial = c.try_cast("decimal(20,10)")
+            # zone-free: serial days after the epoch, in whole microseconds
+            micros = F.round(serial * F.lit(86_400_000_000), 0).cast("long")
+            as_ts = F.when(serial.isNotNull(), F.timestamp_add(
+                "MICROSECOND", micros, F.lit(EXCEL_EPOCH).cast("timestamp_ntz"))
+            ).otherwise(c.try_cast("timestamp_ntz"))
             typed.append(as_ts.cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             typed.append(c.alias(f.name))

@@ -265,3 +265,18 @@ def test_sales_report_job_from_text_files(spark, tmp_out):
     assert got == {"a": (3500, False), "b": (5000, False), "c": (6300, True), None: (14800, False)}
     report = sorted(r.value for r in spark.read.text(f"{tmp_out}/report").collect())
     assert report == ["Best manager: c with 6300", "Total sales: 14800"]
+
+
+def test_excel_dates_do_not_depend_on_session_zone(spark, tmp_out):
+    rows = [["delivery"] + ["x"] * 11, ["d1", 7, "[]", "co", 10.5, "c", "p", 45658.5, 45659,
+                                        "city", "w", "addr"]]
+    with open(os.path.join(tmp_out, "deliveries_2.xlsx"), "wb") as fh:
+        fh.write(_xlsx(rows))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        r = read_excel(spark, os.path.join(tmp_out, "deliveries_2.xlsx"),
+                       warehouse.WORKBOOK_DELIVERIES).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert r.start_date == dt.datetime(2025, 1, 1, 12, 0)
