@@ -167,20 +167,18 @@ def item_constraint_audit(raw_items: DataFrame, raw_orders: DataFrame,
     def empty(c):
         return F.coalesce(F.col(c), F.lit("")) == ""
 
-    parts = [
-        items.join(differing, "_iid", "left_semi").select(F.lit("primary_key").alias("rule"),
-                                                          "item_id"),
-        items.where(empty("_iid") | empty("_oid") | empty("_pid"))
-        .select(F.lit("not_null").alias("rule"), "item_id"),
-        items.where(~empty("_oid")).join(order_keys, "_oid", "left_anti")
-        .select(F.lit("foreign_key_order").alias("rule"), "item_id"),
-        items.where(~empty("_pid")).join(product_keys, "_pid", "left_anti")
-        .select(F.lit("foreign_key_product").alias("rule"), "item_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("rule", "item_id").agg(F.count(F.lit(1)).alias("violations"))
+    # one pass over the items: flag each row by left joins against the
+    # duplicated ids and the parent key sets, then count per broken rule
+    flagged = (items.join(differing.withColumn("_dup", F.lit(True)), "_iid", "left")
+               .join(order_keys.withColumn("_has_order", F.lit(True)), "_oid", "left")
+               .join(product_keys.withColumn("_has_product", F.lit(True)), "_pid", "left"))
+    broken = F.array_compact(F.array(
+        F.when(F.col("_dup"), F.lit("primary_key")),
+        F.when(empty("_iid") | empty("_oid") | empty("_pid"), F.lit("not_null")),
+        F.when(~empty("_oid") & F.col("_has_order").isNull(), F.lit("foreign_key_order")),
+        F.when(~empty("_pid") & F.col("_has_product").isNull(), F.lit("foreign_key_product"))))
+    return (flagged.select(F.explode(broken).alias("rule"), "item_id")
+            .groupBy("rule", "item_id").agg(F.count(F.lit(1)).alias("violations")))
 
 
 def product_popularity(items: DataFrame, products: DataFrame) -> DataFrame:
