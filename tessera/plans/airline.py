@@ -7,6 +7,7 @@ views named like the tables; the tests run both and compare.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -605,3 +606,21 @@ SELECT departure_airport, arrival_airport, count({q.delay_us()}) AS departed,
   {q.ratio(f"sum({q.delay_us()})", f"count({q.delay_us()}) * 1000000", 2, "DECIMAL(18,2)")} AS avg_delay
 FROM flights GROUP BY 1, 2
 """
+
+
+def seat_lookup_on_layout(spark: SparkSession, data_dir: str, seat: str = "13A",
+                          layout_path: str | None = None) -> DataFrame:
+    """Seat lookup served from the seat-clustered pass layout (written first
+    when ``layout_path`` does not hold it yet): min/max statistics and bloom
+    filters let the scan skip files and row groups without the seat."""
+    path = layout_path or scratch_path(spark, "passes_by_seat")
+    try:
+        passes = spark.read.parquet(path)
+    except AnalysisException:
+        writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no"],
+                                bloom_columns=["seat_no"])
+        passes = spark.read.parquet(path)
+    return ops.seat_lookup(passes, seat)
+
+
+SEAT_LOOKUP_ON_LAYOUT_SQL = SEAT_LOOKUP_SQL

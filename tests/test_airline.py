@@ -40,6 +40,7 @@ CASES = [
     ("ticket_legs_wide", plans.TICKET_LEGS_WIDE_SQL),
     ("flights_per_airport", plans.FLIGHTS_PER_AIRPORT_SQL),
     ("route_delay_stats", plans.ROUTE_DELAY_STATS_SQL),
+    ("seat_lookup_on_layout", plans.SEAT_LOOKUP_ON_LAYOUT_SQL),
 ]
 
 
