@@ -523,17 +523,28 @@ def approx_fare_quantiles(ticket_flights: DataFrame, accuracy: int = 10_000) ->
 
 
 def approx_route_passengers(ticket_flights: DataFrame, tickets: DataFrame,
-                            flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per directed route: exact legs and a HyperLogLog estimate of distinct
-    passengers (relative standard deviation ``rsd``)."""
-    return (ticket_flights.select("ticket_no", "flight_id")
+                            flights: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per directed route: exact legs and an estimate of distinct passengers.
+
+    Each flight gets a mergeable HyperLogLog sketch of its passengers right
+    after legs meet tickets; flights (one row each, not legs) then join the
+    flight table, and the sketches of a route are merged. ``lg_k`` = 14
+    gives a relative standard error of about 0.8%.
+    """
+    per_flight = (ticket_flights.select("ticket_no", "flight_id")
+                  .join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+                  .groupBy("flight_id")
+                  .agg(F.count(F.lit(1)).alias("legs"),
+                       F.hll_sketch_agg("passenger_id", lg_k).alias("sketch")))
+    return (per_flight
             .join(flights.select("flight_id", "departure_airport", "arrival_airport"),
                   "flight_id")
-            .join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
             .groupBy("departure_airport", "arrival_airport")
-            .agg(F.count(F.lit(1)).alias("legs"),
-                 F.greatest(F.approx_count_distinct("passenger_id", rsd), F.lit(1))
-                 .alias("approx_passengers")))
+            .agg(F.sum("legs").cast("long").alias("legs"),
+                 F.hll_union_agg("sketch").alias("sketch"))
+            .select("departure_airport", "arrival_airport", "legs",
+                    F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1))
+                    .alias("approx_passengers")))
 
 
 # --------------------------------------------------------------------------
