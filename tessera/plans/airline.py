@@ -624,3 +624,33 @@ def seat_lookup_on_layout(spark: SparkSession, data_dir: str, seat: str = "13A",
 
 
 SEAT_LOOKUP_ON_LAYOUT_SQL = SEAT_LOOKUP_SQL
+
+
+def flights_in_month(spark: SparkSession, data_dir: str, month: int | None = None,
+                     layout_path: str | None = None) -> DataFrame:
+    """Flights scheduled in one year-month (``yyyymm``; default the busiest
+    month, ties to the earliest), read from the month-partitioned layout so
+    only that month's folder is listed and scanned."""
+    path = layout_path or scratch_path(spark, "flights_monthly")
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        writers.write_monthly(ops.with_yyyymm(_t(spark, data_dir, "flights")), path,
+                              "yyyymm", "flight_id")
+        table = spark.read.parquet(path)
+    if month is None:
+        # one small aggregate row; the month then prunes partitions statically
+        month = (table.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("n"))
+                 .orderBy(F.desc("n"), "yyyymm").first()["yyyymm"])
+    return table.where(F.col("yyyymm") == int(month)).select(
+        "flight_id", "flight_no", "scheduled_departure", "departure_airport",
+        "arrival_airport", "status", "yyyymm")
+
+
+FLIGHTS_IN_MONTH_SQL = """
+WITH f AS (SELECT *, CAST(year(scheduled_departure) * 100 + month(scheduled_departure) AS INTEGER)
+             AS yyyymm FROM flights),
+m AS (SELECT yyyymm FROM f GROUP BY 1 ORDER BY count(*) DESC, yyyymm LIMIT 1)
+SELECT flight_id, flight_no, scheduled_departure, departure_airport, arrival_airport, status, yyyymm
+FROM f WHERE yyyymm = (SELECT yyyymm FROM m)
+"""

@@ -41,6 +41,7 @@ CASES = [
     ("flights_per_airport", plans.FLIGHTS_PER_AIRPORT_SQL),
     ("route_delay_stats", plans.ROUTE_DELAY_STATS_SQL),
     ("seat_lookup_on_layout", plans.SEAT_LOOKUP_ON_LAYOUT_SQL),
+    ("flights_in_month", plans.FLIGHTS_IN_MONTH_SQL),
 ]
 
 
@@ -69,3 +70,9 @@ def test_table_functions(spark, sf001):
     other = flights.where(F.col("departure_airport") != origin).first().departure_airport
     assert spark.sql("SELECT * FROM one_stop_routes(:c)", args={"c": other}).count() == \
         plans.one_stop_routes(spark, sf001, other).count()
+
+
+def test_flights_in_month_prunes_partitions(spark, sf001):
+    df = plans.flights_in_month(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(yyyymm" in plan and "(yyyymm#" in plan
