@@ -164,7 +164,10 @@ def extract_to_catalog(spark: SparkSession, tables: dict[str, str | None], datab
     for name, key in tables.items():
         df = read(name) if read is not None else read_catalog_or_jdbc(
             spark, name, url=url, partition_col=key, num_partitions=num_partitions)
-        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        # an explicit location under the database folder: a rerun in a new
+        # session replaces the copy even when the catalog forgot the table
+        location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+        df.write.mode("overwrite").option("path", location).saveAsTable(f"{database}.{name}")
         counts.append(spark.table(f"{database}.{name}").groupBy()
                       .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"),
                                                                     "rows"))
