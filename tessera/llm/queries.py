@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, placement, tokenfiles
+from tessera.llm import bpe, mixing, placement, privacy, tokenfiles
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -45,3 +45,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 256) -> DataFrame:
     """All documents with the shard that stores them."""
     return placement.place_documents(documents(spark, data_dir), [f"shard-{i:04d}" for i in range(shards)])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that give it away."""
+    return privacy.summarize(privacy.personal_data(documents(spark, data_dir).select("doc_id", "text")))
