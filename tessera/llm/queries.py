@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, placement, privacy, tokenfiles
+from tessera.llm import bpe, mixing, placement, privacy, quality, tokenfiles, toxicity
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -17,6 +17,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def word_tokenizer(folder: str | None = None) -> str:
     """The word-level BPE file in a folder of tokenizers (TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -50,3 +54,16 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 256) -> Da
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data or words that give it away."""
     return privacy.summarize(privacy.personal_data(documents(spark, data_dir).select("doc_id", "text")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, from a network trained on three
+    quarters of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return toxicity.score_toxicity(docs, labels(spark, data_dir)).select("doc_id", "held_out", "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in each document, and whether it stays."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return quality.apply_rules(docs, labels(spark, data_dir)).drop("text")
