@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, placement, privacy, quality, tokenfiles, toxicity
+from tessera.llm import bpe, mixing, placement, privacy, quality, similarity, tokenfiles, toxicity
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -67,3 +67,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules count in each document, and whether it stays."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return quality.apply_rules(docs, labels(spark, data_dir)).drop("text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return similarity.near_duplicates(documents(spark, data_dir), percent=85, words=4)
