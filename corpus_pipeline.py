@@ -1 +1,59 @@
-STAGES = []
+"""From raw documents to token ids: quality rules, near duplicates, personal
+data, source mixing and encoding, each stage on what the one before it kept."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.llm import bpe, mixing, privacy, quality, similarity
+from tessera.llm.queries import documents, labels, word_tokenizer
+from tessera.session import scratch_path
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return quality.apply_rules(docs, labels(spark, sf_dir)).where("kept").select(*docs.columns)
+
+
+def keep_different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of near-duplicate documents, the one with the smallest id. Rows without
+    an id stay, and rows that repeat an id stay or go together."""
+    again = similarity.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(again, "doc_id", "left_anti").select(*docs.columns)
+
+
+def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind."""
+    clean = privacy.redact(privacy.personal_data(docs))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents repeated so that all sources have the same share, in random order."""
+    return mixing.mix_sources(docs).select(*docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each document, and a fingerprint of what they decode to."""
+    encoded = bpe.encode_texts(docs.select("doc_id", "text", "source"), word_tokenizer())
+    return encoded.select("doc_id", "source", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("near duplicates", keep_different),
+    ("personal data", remove_personal_data),
+    ("source mix", balance_sources),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``; each result is written
+    to the shared folder and read again."""
+    docs, path = documents(spark, sf_dir), scratch_path(spark, "pipeline")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{path}/{number}")
+        docs = spark.read.parquet(f"{path}/{number}")
+    return docs

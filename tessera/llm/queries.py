@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, placement, privacy, quality, similarity, tokenfiles, toxicity
+from tessera.llm import bpe, mixing, placement, privacy, quality, search, similarity, tokenfiles, toxicity
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -72,3 +72,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     return similarity.near_duplicates(documents(spark, data_dir), percent=85, words=4)
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each twentieth document."""
+    return search.top_documents(documents(spark, data_dir), F.col("doc_id") % 20 == 0)
