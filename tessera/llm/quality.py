@@ -114,7 +114,7 @@ def fit(texts: list[str | None], good: list[int]) -> Model:
     x -= mean
     x /= spread * 50
     x[:, -1] = 1
-    held = np.arange(rows) % 5 == 4
+    held = np.random.RandomState(1).permutation(rows) % 5 == 4
     w = descend(x[~held], y[~held], decay=1e-4).astype(float)
     del x
     weight = w[:-1] / spread[:-1] / 50

@@ -91,8 +91,12 @@ class LibraryEncoder(Encoder):
         self.known, self.limit = {}, 500_000
 
     def _learn(self, new: list[str]) -> None:
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<i4").tobytes()
+        # one call for all pieces: its word numbers tell which ids belong to which
+        found = self.library.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids, piece = np.array(found.ids, "<i4"), np.array(found.word_ids, "i8")
+        ends = np.cumsum(np.bincount(piece, minlength=len(new))) * 4
+        flat = ids.tobytes()
+        self.known |= zip(new, (flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())))
 
 
 @lru_cache(maxsize=2)

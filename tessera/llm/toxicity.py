@@ -195,7 +195,7 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 3, steps: int =
     windows are the counter-examples.
     """
     y = np.array(toxic, "f4")
-    half = np.arange(len(y)) % 2 == 0
+    half = np.random.RandomState(seed).permutation(len(y)) % 2 == 0
     words = [np.unique(features(Texts(pa.array([t], pa.string())))[0]) for t, h in zip(texts, half) if h]
     model = Model(Evidence(words, y[half] if words else np.zeros(1)), Network(1 + len(BEGINNINGS), seed))
     rest = np.flatnonzero(~half)
