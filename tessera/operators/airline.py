@@ -164,7 +164,7 @@ def airport_delay_stats(flights: DataFrame, code: str | None = None) -> DataFram
     us = departure_delay_us(f)
     g = f.groupBy("departure_airport").agg(
         F.min(us).alias("min_us"), F.max(us).alias("max_us"),
-        F.sum(us).alias("sum_us"), F.count(us).alias("n"))
+        F.sum(us.cast("decimal(20,0)")).alias("sum_us"), F.count(us).alias("n"))
     return g.select("departure_airport",
                     _us_to_seconds(F.col("min_us")).alias("min_delay"),
                     _us_to_seconds(F.col("max_us")).alias("max_delay"),
@@ -198,7 +198,7 @@ def flight_load(flights: DataFrame, seats: DataFrame, boarding_passes: DataFrame
     seat_counts = seats.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("total_seats"))
     occ = occupied_seats(boarding_passes, ticket_flights, match_flight)
     base = (flights.select("flight_id", "scheduled_departure", "aircraft_code")
-            .join(F.broadcast(seat_counts), "aircraft_code"))
+            .join(seat_counts, "aircraft_code"))
     out = base.join(occ, "flight_id", "left").select(
         "flight_id", "scheduled_departure", F.col("total_seats").cast("long"),
         F.coalesce("occupied_seats", F.lit(0)).cast("long").alias("occupied_seats"))
@@ -575,7 +575,7 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
     us = departure_delay_us(flights)
     g = flights.groupBy("departure_airport", "arrival_airport").agg(
         F.count(us).alias("departed"), F.min(us).alias("min_us"), F.max(us).alias("max_us"),
-        F.sum(us).alias("sum_us"))
+        F.sum(us.cast("decimal(20,0)")).alias("sum_us"))
     return g.select("departure_airport", "arrival_airport", "departed",
                     _us_to_seconds(F.col("min_us")).alias("min_delay"),
                     _us_to_seconds(F.col("max_us")).alias("max_delay"),

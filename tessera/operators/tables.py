@@ -143,9 +143,9 @@ def assign_keys(incoming: DataFrame, existing: DataFrame | None, natural_key: st
 
 class VersionedTable:
     """A Parquet table whose every change is written to a new version
-    folder; a one-row pointer table names the latest complete version, so
-    readers never see a half-written version and no folder is written
-    twice. Version folders carry a random suffix, so a rerun after a crash
+    folder. Each complete version adds an entry to a pointer table and readers
+    take the newest; entries are never replaced, so an interrupted write
+    leaves the version before it in place. Version folders carry a random suffix, so a rerun after a crash
     never collides with a partial folder. Assumes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -154,7 +154,8 @@ class VersionedTable:
     def _pointer(self):
         from pyspark.errors import AnalysisException
         try:
-            return self.spark.read.parquet(f"{self.root}/current").first()
+            return (self.spark.read.schema("version int, path string")
+                    .parquet(f"{self.root}/current").orderBy(F.desc("version"), "path").first())
         except AnalysisException:
             return None
 
@@ -174,7 +175,7 @@ class VersionedTable:
         path = f"{self.root}/versions/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         (self.spark.createDataFrame([(version, path)], "version int, path string")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/current"))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/current"))
         return self.spark.read.parquet(path)
 
 

@@ -464,7 +464,7 @@ def boarding_pass_seat_layout(spark: SparkSession, data_dir: str,
     """Rewrite boarding passes clustered by seat number; returns the table
     read back."""
     path = out_path or scratch_path(spark, "passes_by_seat")
-    writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no"],
+    writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no", "flight_id"],
                             bloom_columns=["seat_no"])
     return spark.read.parquet(path).select("ticket_no", "flight_id", "boarding_no", "seat_no")
 
@@ -617,7 +617,7 @@ def seat_lookup_on_layout(spark: SparkSession, data_dir: str, seat: str = "13A",
     try:
         passes = spark.read.parquet(path)
     except AnalysisException:
-        writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no"],
+        writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no", "flight_id"],
                                 bloom_columns=["seat_no"])
         passes = spark.read.parquet(path)
     return ops.seat_lookup(passes, seat)

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph as ops
-from tessera.operators.tables import new_rows
+from tessera.operators.tables import first_per_key, new_rows
 
 
 def run_graph_export(spark: SparkSession, records: DataFrame, target: str,
@@ -15,6 +15,8 @@ def run_graph_export(spark: SparkSession, records: DataFrame, target: str,
     """Records -> graph -> flat rows; transaction ids not yet in ``target``
     are appended. Returns the target table."""
     flat = ops.flatten_transactions(ops.build_transaction_graph(records, order))
+    # one row per transaction, also where its records name several accounts or banks
+    flat = first_per_key(flat, "transaction_id", "account_number").select(*flat.columns)
     try:
         stored = spark.read.parquet(target)
         fresh = new_rows(flat, stored, "transaction_id")

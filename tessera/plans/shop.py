@@ -182,11 +182,12 @@ def shop_orders_detail_load(spark: SparkSession, data_dir: str, ns: str | None =
 SHOP_ORDERS_DETAIL_LOAD_SQL = f"WITH {_DETAIL_CTES} SELECT order_id, order_date FROM dord"
 
 
-def order_items_detail_load(spark: SparkSession, data_dir: str, ns: str | None = None) -> DataFrame:
+def order_items_detail_load(spark: SparkSession, data_dir: str, ns: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
     """Detail items after loading products, orders, then items."""
     ns = ns or scratch_path(spark, "shop_ns")
     products, orders, items = _raw(spark, data_dir)
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     load_detail_products(spark, products, ns, run_id)
     load_detail_orders(spark, orders, ns, run_id)
     return load_detail_items(spark, items, ns, run_id)
@@ -198,10 +199,10 @@ SELECT item_id, order_id, product_id, quantity, price, total_price FROM di
 
 
 def order_item_rejects(spark: SparkSession, data_dir: str, ns: str | None = None) -> DataFrame:
-    """Quarantined raw items, as written beside the detail load."""
-    ns = ns or scratch_path(spark, "shop_ns")
-    order_items_detail_load(spark, data_dir, ns)
-    return spark.read.parquet(f"{ns}/dds/rejects/order_items").select(
+    """Raw items that this run's detail load quarantined."""
+    ns, run_id = ns or scratch_path(spark, "shop_ns"), uuid.uuid4().hex
+    order_items_detail_load(spark, data_dir, ns, run_id)
+    return spark.read.parquet(f"{ns}/dds/rejects/order_items/run_id={run_id}").select(
         "item_id", "order_id", "product_id", "quantity", "price", "total_price", "reasons")
 
 

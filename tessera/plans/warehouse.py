@@ -46,6 +46,13 @@ def _read_or_none(spark, path):
         return None
 
 
+def one_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """The smallest row of each key, by its remaining columns."""
+    others = [c for c in df.columns if c not in key]
+    return (df.groupBy(*key).agg(F.min(F.struct(*others)).alias("_r"))
+            .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+
+
 def user_spend_by_card(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Order total per user name, surname and card, matched on card number.
     Orders are summed per card before the join."""
@@ -59,15 +66,16 @@ def user_spend_by_card(users: DataFrame, orders: DataFrame) -> DataFrame:
 def run_spend_mart(spark: SparkSession, workbooks: dict[str, str], ns: str) -> DataFrame:
     """Users, orders and deliveries workbooks (paths or globs keyed by
     ``users``/``orders``/``deliveries``) appended to raw tables, then the
-    spend mart replaced (a new version; never appended twice)."""
+    spend mart replaced. A workbook may be loaded again: of the raw rows, each
+    user row and each order id counts once."""
     layouts = {"users": WORKBOOK_USERS, "orders": WORKBOOK_ORDERS,
                "deliveries": WORKBOOK_DELIVERIES}
     for name, layout in layouts.items():
         if name in workbooks:
             read_excel(spark, workbooks[name], layout).write.mode("append").parquet(
                 f"{ns}/raw/{name}")
-    users = spark.read.parquet(f"{ns}/raw/users")
-    orders = spark.read.parquet(f"{ns}/raw/orders")
+    users = spark.read.parquet(f"{ns}/raw/users").select("name", "surname", "card_number").distinct()
+    orders = one_per_key(spark.read.parquet(f"{ns}/raw/orders").where("id IS NOT NULL"), ["id"])
     mart = tbl.VersionedTable(spark, f"{ns}/data_mart/spend_per_user")
     return mart.replace(user_spend_by_card(users, orders))
 
@@ -82,24 +90,23 @@ RAW_ORDERS = _schema(("order_id", S), ("product", S), ("quantity", S), ("price_p
 def validate_users(raw_users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Detail-user contract: every field present, ``user_id`` at most 20
     characters, age an integer. Returns (valid typed rows, rejects)."""
-    age = quality.coerce_int("age")
+    age = quality.coerce_int("age", "int")
     rules = {f"missing_{c}": F.col(c).isNull() for c in RAW_USERS.fieldNames()}
     rules["user_id_too_long"] = F.length("user_id") > 20
     rules["bad_age"] = F.col("age").isNotNull() & age.isNull()
     valid, rejected = quality.validate(raw_users, rules)
-    return valid.withColumn("age", age.cast("int")), rejected
+    return valid.withColumn("age", age), rejected
 
 
 def validate_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Detail-order contract: numeric order id (``"3"`` or ``"3.0"``, not
     1.5), integer quantity and prices, every field present."""
-    ints = ["order_id", "quantity", "price_per_unit", "total_price"]
+    ints = {"order_id": "long", "quantity": "int", "price_per_unit": "int", "total_price": "int"}
     rules = {f"missing_{c}": F.col(c).isNull() for c in RAW_ORDERS.fieldNames()}
-    for c in ints:
-        rules[f"bad_{c}"] = F.col(c).isNotNull() & quality.coerce_int(c).isNull()
+    for c, kind in ints.items():
+        rules[f"bad_{c}"] = F.col(c).isNotNull() & quality.coerce_int(c, kind).isNull()
     valid, rejected = quality.validate(raw_orders, rules)
-    typed = valid.withColumns({c: quality.coerce_int(c) for c in ints})
-    return typed.withColumns({c: F.col(c).cast("int") for c in ints[1:]}), rejected
+    return valid.withColumns({c: quality.coerce_int(c, kind) for c, kind in ints.items()}), rejected
 
 
 def _append_new(spark, incoming: DataFrame, path: str, key: list[str]) -> DataFrame:
@@ -124,11 +131,6 @@ def run_customer_dds(spark: SparkSession, raw_users: DataFrame, raw_orders: Data
     bad_users.write.mode("append").parquet(f"{ns}/dds/rejects/users/run_id={run_id}")
     bad_orders.write.mode("append").parquet(f"{ns}/dds/rejects/orders/run_id={run_id}")
 
-    def one_per_key(df, key):
-        others = [c for c in df.columns if c not in key]
-        return (df.groupBy(*key).agg(F.min(F.struct(*others)).alias("_r"))
-                .select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]))
-
     out = {}
     out["users"] = _append_new(spark, one_per_key(
         users.select("user_id", "name", "surname", "age", "email", "phone"), ["user_id"]),

@@ -85,9 +85,9 @@ def ingest_new_objects(spark: SparkSession, prefix: str, schema, target: str, le
 
 
 def loaded_rows(spark: SparkSession, target: str, ledger: str) -> DataFrame:
-    """Rows of committed loads only: those whose (file, load) is in the
-    ledger. Rows of a load interrupted before its ledger entry are hidden."""
+    """Rows of committed loads only: those whose load is in the ledger, which
+    receives all keys of a load at once. Rows of a load interrupted before
+    its ledger entry are hidden."""
     rows = spark.read.parquet(target)
-    entries = spark.read.parquet(ledger).select(F.col("filekey").alias("_filekey"),
-                                                F.col("load_id").alias("_load_id"))
-    return rows.join(entries, ["_filekey", "_load_id"], "left_semi")
+    loads = spark.read.parquet(ledger).select(F.col("load_id").alias("_load_id")).distinct()
+    return rows.join(loads, "_load_id", "left_semi")

@@ -25,7 +25,7 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField("type", T.StringType()),
 
 READING_TYPES = ("temperature", "humidity")
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?\z"
 MALFORMED_REASONS = ("bad_json", "missing_field", "bad_value", "bad_timestamp")
 
 
@@ -56,15 +56,20 @@ def decode(messages: DataFrame) -> DataFrame:
     missing_field, bad_value, bad_timestamp; NULL for a complete record),
     ``reading_ts`` and ``reading_value``.
 
-    Fields are decoded to the types of ``PAYLOAD_SCHEMA``. The payload is
+    The whole payload has to be one JSON object; one that repeats a key has no
+    defined content and counts as bad_json. Fields are decoded to the types of ``PAYLOAD_SCHEMA``. The payload is
     parsed once; each later step reads the columns of the step before, so
     no expression is evaluated twice per message.
     """
     payload = F.col("value").cast("string")
+    # The parser ignores what follows a value. Inside an array and inside an
+    # object, anything after the payload breaks one of the two.
+    alone = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
     parsed = messages.select(
         "partition", "offset", F.col("timestamp").alias("broker_ts"),
         F.col("value").alias("raw_value"), payload.alias("payload"),
-        F.try_parse_json(payload).alias("v"))
+        F.when(alone, F.variant_get(inside, "$.v", "variant")).alias("v"))
     # valid JSON whose first non-blank character is "{" is an object
     fields = parsed.select(
         "partition", "offset", "broker_ts", "raw_value", "payload",
@@ -155,23 +160,25 @@ def late_readings(decoded: DataFrame, lag_seconds: float = 300.0) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def read_messages(spark: SparkSession, source: str | None = None, *, kafka: dict | None = None,
-                  glob: str = "sensor_messages.parquet",
+                  table: str = "sensor_messages.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw topic as a streaming DataFrame, from the earliest offset.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``, ...)
-    the Kafka source is used; otherwise Parquet files with the Kafka record
-    layout under the folder ``source`` whose names match ``glob``.
+    the Kafka source is used; otherwise the Parquet table ``table`` in the
+    folder ``source``, with the Kafka record layout. The table may be one file,
+    a folder of part files, or several of either if its name is a pattern.
     """
     if kafka:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for k, val in kafka.items():
             reader = reader.option(k, val)
         return reader.load()
-    reader = spark.readStream.schema(SENSOR_MESSAGES).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SENSOR_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    # written as a pattern, the path may also name a single file
+    return reader.parquet(f"{source.rstrip('/')}/[{table[0]}]{table[1:]}" if table[0].isalnum() else f"{source}/{table}")
 
 
 def to_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,

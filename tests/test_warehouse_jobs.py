@@ -74,6 +74,10 @@ def test_spend_mart_is_replaced_not_appended(spark, tmp_out):
     got = sorted((r.name, str(r.total_price), r.card_number) for r in mart.collect())
     assert got == [("Ann", "50.50", "0001"), ("Bob", "7.25", "0002")]
     again = warehouse.run_spend_mart(spark, {"orders": books["orders"]}, f"{tmp_out}/ns")
-    # raw orders now hold every order twice; the mart is recomputed, not appended
+    # raw orders now hold every order twice, but each counts once
     assert sorted((r.name, str(r.total_price)) for r in again.collect()) == [
-        ("Ann", "101.00"), ("Bob", "14.50")]
+        ("Ann", "50.50"), ("Bob", "7.25")]
+
+    big = spark.createDataFrame([(v,) for v in ("3", "3.0", "1.0000001", "1.5", "99999999999", "x")], "v string")
+    from tessera.operators.quality import coerce_int
+    assert [r[0] for r in big.select(coerce_int("v", "int")).collect()] == [3, 3, None, None, None, None]
