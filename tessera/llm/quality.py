@@ -119,7 +119,7 @@ def fit(texts: list[str | None], good: list[int]) -> Model:
     del x
     weight = w[:-1] / spread[:-1] / 50
     model = Model(weight, float(w[-1] - weight @ mean[:-1]))
-    margin = model.margin(Texts(pa.array(texts, pa.string())))[held]
+    margin = np.concatenate([model.margin(Texts(pa.array([texts[i]], pa.string()))) for i in np.flatnonzero(held)])
     if y[held].min() < y[held].max():
         scale = margin.std() + 1e-9
         line = descend(np.stack([margin / scale, np.ones(len(margin))], 1), y[held], decay=1e-3, rate=0.05)

@@ -202,8 +202,8 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 3, steps: int =
     if not len(rest) or y[rest].min() == y[rest].max():
         model.slope, model.offset = 0.0, -3.0
         return model
-    texts_of_rest = Texts(pa.array([texts[i] for i in rest], pa.string()))
-    hashes, bounds = features(texts_of_rest)
+    found = [features(Texts(pa.array([texts[i]], pa.string())))[0] for i in rest]
+    hashes, bounds = np.concatenate(found, 1), np.cumsum([0, *(f.shape[1] for f in found)])
     x, label = model.inputs(hashes), y[rest]
     windows, doc = cut(bounds)
     draw, p = np.random.RandomState(seed), model.network.p
