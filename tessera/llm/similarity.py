@@ -26,6 +26,7 @@ WORDS = byte_values(BLANK, fold=True)
 SKETCH_BITS = 24
 BLOCK = 1 << 16
 PIVOTS = 8
+PARITY_LONGS = 8
 
 
 def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,18 @@ def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype("i8")
 
 
+def parities(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.ListArray:
+    """For each set (``size`` hashes from ``start`` on), whether the number of
+    its shingles in each of 64 * PARITY_LONGS bins is odd. Two sets differ in
+    at least as many shingles as bits."""
+    some, bits = size > 0, np.zeros((len(size), PARITY_LONGS), "u8")
+    place = hashes % np.uint64(64 * PARITY_LONGS)
+    for i in range(PARITY_LONGS if some.any() else 0):
+        one = np.where(place >> np.uint64(6) == i, np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+        bits[some, i] = np.bitwise_xor.reduceat(one, start[some])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * PARITY_LONGS, pa.int32()), pa.array(bits.ravel().view("i8")))
+
+
 def shingle_counts(docs: DataFrame, n: int, bits: int) -> np.ndarray:
     """About how many shingles fall into each of ``2 ** bits`` buckets, up to
     255. It orders shingles, which needs no exact counts; its size is fixed."""
@@ -89,7 +102,7 @@ def shingle_counts(docs: DataFrame, n: int, bits: int) -> np.ndarray:
 
 def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
     """Per document: ``doc_id``, ``size`` of its set, ``node`` (a hash of the
-    set; null if empty), ``group`` (of the prefix) and ``prefix``."""
+    set; null if empty), its ``parity`` bits, ``group`` (of the prefix) and ``prefix``."""
     order = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, n, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +111,8 @@ def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
                 hashes, doc = shingle_sets(Texts(batch.column("text")), n)
                 size = np.bincount(doc, minlength=batch.num_rows)
                 by = np.lexsort((hashes, order.value[buckets(hashes, bits)], doc))
-                hashes, start = hashes[by], np.cumsum(size) - size
+                start = np.cumsum(size) - size
+                parity, hashes = parities(hashes, start, size), hashes[by]
                 taken = size - (percent * size + 99) // 100 + (size > 0)
                 early = np.arange(len(doc)) - start[doc] < taken[doc]
                 ends = np.concatenate([[0], np.cumsum(taken)])
@@ -107,12 +121,12 @@ def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
                 np.add.at(group, doc[early], mixed(hashes[early]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(size, pa.int64()),
-                     pa.array(mixed(node + size.astype("u8")).view("i8"), mask=size == 0), pa.array(group.view("i8")),
+                     pa.array(mixed(node + size.astype("u8")).view("i8"), mask=size == 0), parity, pa.array(group.view("i8")),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[early].view("i8")))],
-                    names=["doc_id", "size", "node", "group", "prefix"])
+                    names=["doc_id", "size", "node", "parity", "group", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, node long, group long, prefix array<long>")
+        run, "doc_id long, size long, node long, parity array<long>, group long, prefix array<long>")
 
 
 def possible(a: str, b: str, percent: int) -> Column:
@@ -123,6 +137,12 @@ def possible(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * most >= percent * (sizes[0] + sizes[1])))
 
 
+def alike(a: str, b: str, percent: int) -> Column:
+    """Whether parities leave room for a link: they never rule out a true one."""
+    apart = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_LONGS)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select(
@@ -163,8 +183,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
     Equal sets are one node. In each list of groups that share a prefix
     shingle, nodes are first compared with a few pivots; then pairs that are
     still in different components are compared, so that a large group of near
-    copies costs about as many comparisons as it has rows, times those of its
-    members that few others resemble. No link between components is missed.
+    copies costs about as many comparisons as it has rows; members that few
+    others resemble are ruled out by the parities of their sets. No link
+    between components is missed.
 
     A null or empty text has no shingles and is its own component. Rows
     without an id take the component of an equal set, but link nothing.
@@ -176,10 +197,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
         return spark.read.parquet(f"{path}/{name}")
 
     found = stored(prefixes(docs, words, percent, sketch_bits), "prefixes")
-    nodes = stored(found.where("node IS NOT NULL").groupBy("node", "size", "group").agg(
+    nodes = stored(found.where("node IS NOT NULL").groupBy("node", "size", "group", "parity").agg(
         F.min("doc_id").alias("first_id")), "nodes")
     groups = found.where("size > 0").select("size", "group", "prefix").distinct()
-    entries = groups.select("size", "group", F.posexplode("prefix").alias("at", "shingle"))
+    entries = groups.select("*", F.posexplode("prefix").alias("at", "shingle")).select(
+        "size", "group", "at", "shingle", F.get("prefix", F.col("at") - 1).alias("previous"))
     lists = stored(entries.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n"), "lists")
 
     # Pairs of groups: each with up to PIVOTS others of its list, then each node with its group's head.
@@ -199,15 +221,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
 
     # What is left: members of one list or group in different components.
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = lists.join(placed, ["size", "group"]).select("shingle", "node", "size", "at", "root").union(
+    members = lists.join(placed, ["size", "group"]).select("shingle", "node", "size", "parity", "at", "previous", "root").union(
         placed.join(inside.select("a").union(inside.select("b")).distinct().toDF("node"), "node", "left_semi").select(
-            F.xxhash64("size", "group").alias("shingle"), "node", "size", F.lit(0).alias("at"), "root"))
+            F.xxhash64("size", "group").alias("shingle"), "node", "size", "parity", F.lit(0).alias("at"),
+            F.lit(None).cast("long").alias("previous"), "root"))
     members = stored(members, "members")
     largest = members.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max_by("root", "count").alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     mixed_lists = members.join(largest, "shingle")
+    # Two that share the shingle before as well meet in the list of that one.
+    new = F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
     rest = mixed_lists.where("root != largest").alias("x").join(mixed_lists.alias("y"), (
-        F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & possible("x", "y", percent))
+        F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & new & possible("x", "y", percent)
+        & alike("x", "y", percent))
     rest = stored(rest.select(*ordered("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti"), "rest")
     links = links.union(verified(rest, docs, nodes, words, percent))
     roots = connected_components(links)
