@@ -235,7 +235,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
         F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & new & possible("x", "y", percent)
         & alike("x", "y", percent))
     rest = stored(rest.select(*ordered("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti"), "rest")
-    links = links.union(verified(rest, docs, nodes, words, percent))
+    links = stored(links.union(verified(rest, docs, nodes, words, percent)), "all_links")
     roots = connected_components(links)
 
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
