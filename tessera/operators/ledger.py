@@ -97,16 +97,20 @@ def client_total_balance(ledger: DataFrame, client_of: Column) -> DataFrame:
                                       .alias("total_balance")))
 
 
-def first_client_with_accepted(ledger: DataFrame, client_of: Column) -> DataFrame:
-    """One row: the smallest client id owning an accepted row."""
-    return (ledger.where("accepted").select(client_of.alias("client_id"))
+def first_client_with_accepted(txns: DataFrame, client_of: Column) -> DataFrame:
+    """One row: the smallest client id owning an accepted row. No replay is
+    needed: an account has one exactly when it has any row other than a
+    withdrawal of a positive amount, since balances start at 0."""
+    covered = F.coalesce((F.col("txn_type") == "withdraw") & (F.col("amount") > 0), F.lit(False))
+    return (txns.where(F.col("account").isNotNull() & ~covered).select(client_of.alias("client_id"))
             .agg(F.min("client_id").alias("client_id")))
 
 
-def client_statement(ledger: DataFrame, client_of: Column, client: DataFrame) -> DataFrame:
+def client_statement(txns: DataFrame, order: list[Column], client_of: Column, client: DataFrame) -> DataFrame:
     """Accepted rows of the client in the one-row ``client`` frame, ordered
-    by account then ledger position."""
-    return (ledger.where("accepted").withColumn("client_id", client_of)
-            .join(F.broadcast(client.select("client_id").limit(1)), "client_id")
+    by account then ledger position. Only the client's accounts are replayed."""
+    own = (txns.withColumn("client_id", client_of)
+           .join(client.select("client_id").limit(1), "client_id", "left_semi"))
+    return (guarded_ledger(own, order).where("accepted")
             .orderBy("account", "pos")
             .select("account", "txn_type", "amount", "ts"))

@@ -75,16 +75,27 @@ def test_ledger_matches_sequential_model(spark, txns):
 def test_client_totals_and_statement(spark):
     rows = [(3, 1, "deposit", 1000), (4, 2, "deposit", 500), (4, 3, "withdraw", 800),
             (7, 4, "deposit", 100)]
-    led = ledger.guarded_ledger(_ledger_frame(spark, rows), ledger_order())
+    txns = _ledger_frame(spark, rows)
+    led = ledger.guarded_ledger(txns, ledger_order())
     client = F.floor(F.col("account") / 3).cast("long")
     totals = {r.client_id: (r.accounts, r.total_balance)
               for r in ledger.client_total_balance(led, client).collect()}
     assert totals == {1: (2, Decimal("15.00")), 2: (1, Decimal("1.00"))}
-    first = ledger.first_client_with_accepted(led, client)
-    stmt = [(r.account, r.txn_type) for r in ledger.client_statement(led, client, first).collect()]
+    first = ledger.first_client_with_accepted(txns, client)
+    stmt = [(r.account, r.txn_type) for r in
+            ledger.client_statement(txns, ledger_order(), client, first).collect()]
     assert stmt == [(3, "deposit"), (4, "deposit")]
 
 
+def test_client_without_accepted_rows_is_passed_over(spark):
+    rows = [(0, 1, "withdraw", 100), (1, 2, "withdraw", 5), (6, 3, "withdraw", 700), (7, 4, "withdraw", None),
+            (9, 5, "deposit", 100)]
+    txns, client = _ledger_frame(spark, rows), F.floor(F.col("account") / 3).cast("long")
+    led = ledger.guarded_ledger(txns, ledger_order())
+    replayed = led.where("accepted").agg(F.min(client)).first()[0]
+    assert ledger.first_client_with_accepted(txns, client).first()[0] == replayed == 2
+
+
 def _xlsx(rows, shared=False):
     """Workbook built by hand: shared or inline strings, numbers, a gap."""
     m = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
