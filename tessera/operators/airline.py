@@ -361,7 +361,8 @@ def route_schedule(flights: DataFrame, aircrafts: DataFrame, ticket_flights: Dat
              .join(_names(airports, "arrival").select("arrival_airport", "arrival_airport_name"),
                    "arrival_airport")
              .join(F.broadcast(route.limit(1)), ["departure_airport_name", "arrival_airport_name"]))
-    fares = legs_per_flight(ticket_flights)
+    # only the route's legs are aggregated
+    fares = legs_per_flight(ticket_flights.join(named.select("flight_id"), "flight_id", "left_semi"))
     return (named.join(aircrafts.select("aircraft_code", "model"), "aircraft_code")
             .join(fares, "flight_id")
             .select("departure_airport_name", "arrival_airport_name", "flight_id", "flight_no",
