@@ -251,7 +251,7 @@ class Encoder:
         A null has none."""
         split = split_words(texts)
         coded = split.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self.known) > self.limit:
             self.known = {}
         self._learn([p for p in pieces if p not in self.known])
