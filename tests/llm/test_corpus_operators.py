@@ -137,6 +137,18 @@ def test_toxicity_on_held_out_documents(spark, docs):
     assert all(r["held_out"] == (r["doc_id"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2) for r in scored)
 
 
+def test_parities_never_differ_more_than_the_sets():
+    draw = np.random.RandomState(3)
+    for size in (0, 1, 40, 3000):
+        common = draw.randint(0, 1 << 62, size).astype("u8")
+        sets = [np.append(common, draw.randint(0, 1 << 62, n).astype("u8")) for n in (0, 0, 3, 25)]
+        length = np.array([*map(len, sets)])
+        bits = similarity.parities(np.concatenate(sets), np.cumsum(length) - length, length).to_pylist()
+        apart = [[sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(a, b)) for b in bits] for a in bits]
+        assert apart[0][1] == 0
+        assert all(apart[i][j] <= len({*sets[i].tolist()} ^ {*sets[j].tolist()}) for i in range(4) for j in range(4))
+
+
 def test_similar_documents_equal_brute_force(spark, docs, corpus):
     draw, base = np.random.RandomState(2), [f"w{i}" for i in range(60)]
     copies = [" ".join(f"e{draw.randint(9)}" if draw.rand() < 0.02 else w for w in base) for _ in range(150)]
