@@ -86,15 +86,15 @@ def row_key(text: str = "text") -> Column:
     return F.xxhash64("doc_id", text)
 
 
-def disclosive_terms(found: DataFrame, threshold: float = 0.9, min_contexts: int = 3, window: int = 100,
-                     text: str = "text") -> DataFrame:
+def disclosive_terms(found: DataFrame, threshold: float = 0.9, window: int = 100, text: str = "text") -> DataFrame:
     """``row`` and ``terms``: the words to remove from each row besides its spans.
 
-    Candidates are words within ``window`` characters of a value in at least
-    ``min_contexts`` different contexts, so that copies of one text prove
-    nothing. A candidate t discloses the value v if
-    log(N * n(t, v) / (n(t) * n(v))) >= threshold * log(N / n(v)), where n
-    counts documents of the whole corpus that hold t, v or both nearby.
+    Candidates are words within ``window`` characters of a value. With p =
+    n(v) / N, a candidate t discloses the value v if log(q / p) >= threshold *
+    log(1 / p), where q = (n(t, v) + p) / (n(t) + 1) estimates how often v is
+    there if t is, and n counts documents of the whole corpus that hold t, v
+    or both nearby. The added observation keeps a word seen once from being
+    taken as proof in a small corpus, and lets values of one document count.
     """
     spark = found.sparkSession
     hits = found.select(row_key(text).alias("row"), text, F.explode("spans").alias("span")).select(
@@ -102,14 +102,10 @@ def disclosive_terms(found: DataFrame, threshold: float = 0.9, min_contexts: int
         F.concat(F.substr(text, F.greatest(F.col("span.start") - window, F.lit(0)) + 1,
                           F.least(F.col("span.start"), F.lit(window))), F.lit("\n"),
                  F.substr(text, F.col("span.end") + 1, F.lit(window))).alias("near"))
-    near = hits.select("row", "kind", "value", F.xxhash64("near").alias("context"),
-                       F.explode(F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))).alias("term"))
-    # A first, cheap count leaves out the values of a single row before words are paired with values.
-    often = hits.groupBy("kind", "value").agg(F.approx_count_distinct("row").alias("about")).where(
-        F.col("about") >= max(1, min_contexts // 2)).select("kind", "value")
-    pairs = near.join(often, ["kind", "value"]).groupBy("kind", "value", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("together")).where(
-        (F.col("contexts") >= min_contexts) & F.col("term").rlike(r"\p{L}"))
+    near = hits.select("row", "kind", "value", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))).alias("term"))
+    pairs = near.where(F.col("term").rlike(r"\p{L}")).distinct().groupBy("kind", "value", "term").agg(
+        F.count("*").alias("together"))
     path = scratch_path(spark, "terms")
     pairs.write.parquet(f"{path}/pairs")
     hits.select("row", "kind", "value").distinct().write.parquet(f"{path}/values")
@@ -120,9 +116,10 @@ def disclosive_terms(found: DataFrame, threshold: float = 0.9, min_contexts: int
         F.count("*").alias("with_term"))
     n = F.lit(float(found.count()))
     known = values.groupBy("kind", "value").agg(F.count("*").alias("with_value"))
-    told = F.log(n * F.col("together") / (F.col("with_term") * F.col("with_value")))
+    share = F.col("with_value") / n
+    told = F.log((F.col("together") + share) / ((F.col("with_term") + 1) * share))
     terms = pairs.join(holders, "term").join(known, ["kind", "value"]).where(
-        (F.col("with_value") < n) & (told >= threshold * F.log(n / F.col("with_value"))))
+        (F.col("with_value") < n) & (told >= threshold * F.log(1 / share)))
     return values.join(terms.select("kind", "value", "term"), ["kind", "value"]).groupBy("row").agg(
         F.collect_set("term").alias("terms"))
 

@@ -95,6 +95,12 @@ def test_words_that_give_a_value_away_are_removed(spark):
     assert clean[0] == "w0 [TERM] lake [EMAIL] 0th" and clean[30] == "lake number 30"
 
 
+def test_words_that_give_a_value_of_one_document_away_are_removed(spark):
+    rows = [(i, f"lake number {i}") for i in range(1200)] + [(1200, "lake zanzibar ann@mail.example number")]  # made up
+    clean = dict(texts_of(privacy.redact(privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))))
+    assert clean[1200] == "lake [TERM] [EMAIL] number" and clean[30] == "lake number 30"
+
+
 def test_quality_counts(docs, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
     for row in quality.apply_rules(docs, labels).collect():
