@@ -81,47 +81,59 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select(*(docs[c] for c in docs.columns if c != "spans"), spans.alias("spans"))
 
 
-def row_key(text: str = "text") -> Column:
-    """Rows of the same id and text share their result, so they share a key."""
-    return F.xxhash64("doc_id", text)
+def text_key(text: str = "text") -> Column:
+    """Rows of the same text share their result, so they share a key."""
+    return F.xxhash64(text)
 
 
-def disclosive_terms(found: DataFrame, threshold: float = 0.9, window: int = 100, text: str = "text") -> DataFrame:
-    """``row`` and ``terms``: the words to remove from each row besides its spans.
+def distinct_words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0)))
 
-    Candidates are words within ``window`` characters of a value. With p =
-    n(v) / N, a candidate t discloses the value v if log(q / p) >= threshold *
-    log(1 / p), where q = (n(t, v) + p) / (n(t) + 1) estimates how often v is
-    there if t is, and n counts documents of the whole corpus that hold t, v
-    or both nearby. The added observation keeps a word seen once from being
-    taken as proof in a small corpus, and lets values of one document count.
+
+def disclosive_terms(found: DataFrame, threshold: float = 0.9, text: str = "text") -> DataFrame:
+    """``key`` (of a text) and ``terms``: the words to remove from it besides its spans.
+
+    With p = n(v) / N, a word t discloses the value v if log(q / p) >=
+    threshold * log(1 / p), where q = (n(t, v) + p) / (n(t) + 1) estimates how
+    often v is there if t is, and n counts the different texts of the corpus
+    that hold t, v or both, wherever they stand. The added observation keeps a
+    word seen once from being taken as proof in a small corpus, and lets
+    values of one document count. Copies of one text prove nothing.
     """
-    spark = found.sparkSession
-    hits = found.select(row_key(text).alias("row"), text, F.explode("spans").alias("span")).select(
-        "row", "span.kind", "span.value",
-        F.concat(F.substr(text, F.greatest(F.col("span.start") - window, F.lit(0)) + 1,
-                          F.least(F.col("span.start"), F.lit(window))), F.lit("\n"),
-                 F.substr(text, F.col("span.end") + 1, F.lit(window))).alias("near"))
-    near = hits.select("row", "kind", "value", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))).alias("term"))
-    pairs = near.where(F.col("term").rlike(r"\p{L}")).distinct().groupBy("kind", "value", "term").agg(
-        F.count("*").alias("together"))
-    path = scratch_path(spark, "terms")
-    pairs.write.parquet(f"{path}/pairs")
-    hits.select("row", "kind", "value").distinct().write.parquet(f"{path}/values")
-    pairs, values = spark.read.parquet(f"{path}/pairs"), spark.read.parquet(f"{path}/values")
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0)))).alias("term"))
-    holders = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("with_term"))
-    n = F.lit(float(found.count()))
-    known = values.groupBy("kind", "value").agg(F.count("*").alias("with_value"))
+    spark, path = found.sparkSession, scratch_path(found.sparkSession, "terms")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    keyed = found.select(text_key(text).alias("key"), text, "spans")
+    copies = stored(keyed.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    n = F.lit(float(found.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)))
+    holders = stored(keyed.where(F.size("spans") > 0).select("key", F.array_distinct(F.transform(
+        "spans", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value")))).alias("values"),
+        distinct_words(text).alias("words")), "holders")
+
+    # Values of the same texts are disclosed by the same words, so they count as one.
+    values = holders.select("key", F.explode("values").alias("v")).select("key", "v.*").distinct()
+    known = values.groupBy("kind", "value").agg(F.count("*").alias("with_value"), F.bit_xor("key").alias("entity"))
     share = F.col("with_value") / n
-    told = F.log((F.col("together") + share) / ((F.col("with_term") + 1) * share))
-    terms = pairs.join(holders, "term").join(known, ["kind", "value"]).where(
-        (F.col("with_value") < n) & (told >= threshold * F.log(1 / share)))
-    return values.join(terms.select("kind", "value", "term"), ["kind", "value"]).groupBy("row").agg(
-        F.collect_set("term").alias("terms"))
+
+    def tells(together: Column) -> Column:
+        return (F.col("with_value") < n) & (
+            F.log((together + share) / ((F.col("with_term") + 1) * share)) >= threshold * F.log(1 / share))
+
+    entities = values.join(known, ["kind", "value"]).select("key", "entity", "with_value").distinct()
+
+    # Each of the copies of a text counts as its share of one.
+    words = keyed.join(copies, "key", "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(distinct_words(text)).alias("term"))
+    counts = words.groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("with_term"))
+    # Only words rare enough to tell of a value, if they always stood with it, are paired with values.
+    pairs = stored(holders.select("key", F.explode("words").alias("term")).distinct().join(counts, "term").join(
+        entities, "key").where(tells(F.least("with_term", "with_value"))), "pairs")
+    proven = pairs.groupBy("entity", "with_value", "term", "with_term").agg(F.count("*").alias("together")).where(
+        tells(F.col("together"))).select("entity", "with_value", "term")
+    return pairs.join(proven, ["entity", "with_value", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -131,8 +143,8 @@ def personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     found = find_spans(docs, text)
     path = scratch_path(docs.sparkSession, "disclosive")
     disclosive_terms(found, text=text, **options).write.parquet(path)
-    joined = found.withColumn("_row", row_key(text)).join(
-        docs.sparkSession.read.parquet(path).withColumnRenamed("row", "_row"), "_row", "left")
+    joined = found.withColumn("_key", text_key(text)).join(
+        docs.sparkSession.read.parquet(path).withColumnRenamed("key", "_key"), "_key", "left")
     joined = joined.withColumn("_w", F.when(F.col("terms").isNotNull(), F.regexp_extract_all(
         text, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>")))
     joined = joined.withColumn("_g", F.when(F.size("_w") > 0, F.split(text, WORD, -1)))

@@ -101,6 +101,13 @@ def test_words_that_give_a_value_of_one_document_away_are_removed(spark):
     assert clean[1200] == "lake [TERM] [EMAIL] number" and clean[30] == "lake number 30"
 
 
+def test_words_far_from_a_value_and_numbers_are_removed(spark):
+    far = "lake number " * 50  # made up, like the customer number
+    rows = [(i, f"lake number {i}") for i in range(1200)] + [(i, f"Zanzibar 990017 {far}ann@mail.example") for i in (1200, 1201)]
+    clean = dict(texts_of(privacy.redact(privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))))
+    assert clean[1200] == clean[1201] == f"[TERM] [TERM] {far}[EMAIL]" and clean[30] == "lake number 30"
+
+
 def test_quality_counts(docs, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
     for row in quality.apply_rules(docs, labels).collect():
