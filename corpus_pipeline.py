@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, privacy, quality, similarity
+from tessera.llm import bpe, mixing, privacy, quality, repeats, similarity
 from tessera.llm.queries import documents, labels, word_tokenizer
 from tessera.session import scratch_path
 
@@ -17,10 +17,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id. Rows without
-    an id stay, and rows that repeat an id stay or go together."""
-    again = similarity.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(again, "doc_id", "left_anti").select(*docs.columns)
+    """One of each group of near-duplicate documents: the one with the smallest
+    id, or one without an id if none has any. Rows are told apart by id and
+    text, so different texts under one id are judged separately."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    docs = repeats.distinct_documents(docs)
+    found = similarity.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    again = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", row).join(again, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

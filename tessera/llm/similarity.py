@@ -126,7 +126,7 @@ def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
                     names=["doc_id", "size", "node", "parity", "group", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, node long, parity array<long>, group long, prefix array<long>")
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, node long, parity array<long>, group long, prefix array<long>")
 
 
 def possible(a: str, b: str, percent: int) -> Column:
@@ -187,7 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
     others resemble are ruled out by the parities of their sets. No link
     between components is missed.
 
-    A null or empty text has no shingles and is its own component. Rows
+    Ids are of any type that has an order. A null or empty text has no
+    shingles and is its own component. Rows
     without an id take the component of an equal set, but link nothing.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "similar")

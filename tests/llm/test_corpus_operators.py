@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import bpe, chat, mixing, placement, privacy, quality, search, similarity, tokenfiles, toxicity
 from tessera.llm.queries import word_tokenizer
 from tessera.llm.wordhash import Texts
@@ -184,6 +185,15 @@ def test_similar_documents_equal_brute_force(spark, docs, corpus):
     assert {i: got[i] for i in short} == {i: root[i] for i in short}
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")  # made up
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, c), (None, c), (None, c + " end"), (3, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = texts_of(corpus_pipeline.keep_different(spark, docs, ""))
+    assert len(kept) == 5 and {(1, a), (2, b), (3, ""), (4, None)} < {*kept}
+    assert sum(i is None for i, _ in kept) == 1
+
+
 def test_search_equals_full_scoring(corpus):
     rows = texts_of(corpus)
     terms = {i: Counter(re.findall(r"[a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))) for i, t in rows}
