@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import arrow
+from tessera.llm.repeats import distinct_documents
 from tessera.llm.toxicity import LETTERS, OTHER
 from tessera.llm.wordhash import Texts
 from tessera.session import scratch_path
@@ -119,11 +120,13 @@ def top_documents(docs: DataFrame, is_query: Column, k: int = 10, block: int = Q
     in all rows, themselves included. Terms are runs of letters, A-Z as a-z.
     Of equal scores the smaller id ranks first. Documents that share no term
     with a query aren't results; rows without an id or text are neither
-    results nor queries. ``block`` queries are sent to the tasks at a time.
+    results nor queries. Rows that repeat an id and text are one document;
+    different texts under one id are queries of their own, with ``k`` results
+    each. ``block`` queries are sent to the tasks at a time.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "search")
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    path, schema = scratch_path(spark, "search"), "query long, query_id long, doc_id long, score float"
+    docs = distinct_documents(docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +150,7 @@ def top_documents(docs: DataFrame, is_query: Column, k: int = 10, block: int = Q
     blocks = max(1, -(-asked.count() // block))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     asked.write.partitionBy("block").parquet(f"{path}/queries")
-    mean_words = max(total["words"] / total["documents"], 1e-9)
+    mean_words, sent_before = max(total["words"] / total["documents"], 1e-9), 0
     for number in range(blocks):
         some = spark.read.parquet(f"{path}/queries").where(F.col("block") == number).orderBy("doc_id", "text").collect()
         if not some:
@@ -159,18 +162,19 @@ def top_documents(docs: DataFrame, is_query: Column, k: int = 10, block: int = Q
         sent = spark.sparkContext.broadcast(
             Queries.build(np.array([r["doc_id"] for r in some]), texts, frequency, total["documents"]))
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], sent=sent, first=sent_before) -> Iterator[pa.RecordBatch]:
             queries = sent.value
             best = Best(len(queries.ids), k)
             for whole in batches:
                 for piece in arrow.slices(whole, 2 << 20) if len(queries.terms) else ():
                     search_piece(queries, best, piece.column(0).to_numpy(), Texts(piece.column(1)), mean_words)
             query, place = np.nonzero(best.score > -np.inf)
-            yield pa.RecordBatch.from_arrays([pa.array(queries.ids[query]), pa.array(best.doc[query, place]), pa.array(
-                best.score[query, place])], names=["query_id", "doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(first + query), pa.array(queries.ids[query]), pa.array(
+                best.doc[query, place]), pa.array(best.score[query, place])], names=["query", "query_id", "doc_id", "score"])
 
-        docs.mapInArrow(run, "query_id long, doc_id long, score float").write.parquet(f"{path}/found/block={number}")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    found = spark.read.schema("query_id long, doc_id long, score float").parquet(f"{path}/found/*")
+        docs.mapInArrow(run, schema).write.parquet(f"{path}/found/block={number}")
+        sent_before += len(some)
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    found = spark.read.schema(schema).parquet(f"{path}/found/*")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

@@ -207,6 +207,14 @@ def test_search_equals_full_scoring(corpus):
         assert [r["score"] for r in found if r["query_id"] == q] == pytest.approx(scores, rel=1e-3)
 
 
+def test_repeated_queries_have_all_their_results(spark):
+    rows = [(i, f"lake {'shore ' * i}") for i in range(1, 9)] + [(0, "lake"), (0, "lake"), (0, "lake"), (0, "shore")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = search.top_documents(docs, F.col("doc_id") == 0, k=4).collect()
+    assert sorted(r["rank"] for r in found) == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert len({(r["doc_id"], r["score"]) for r in found}) == 8
+
+
 def test_sources_reach_their_shares(spark, docs):
     rows = [(i, "x" * 50, "big" if i % 10 else "small") for i in range(20000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"big": 1, "small": 3})
