@@ -67,7 +67,8 @@ def run_spend_mart(spark: SparkSession, workbooks: dict[str, str], ns: str) -> D
     """Users, orders and deliveries workbooks (paths or globs keyed by
     ``users``/``orders``/``deliveries``) appended to raw tables, then the
     spend mart replaced. A workbook may be loaded again: of the raw rows, each
-    user row and each order id counts once."""
+    user row and each order counts once. Orders without an id are told apart
+    by workbook and row number."""
     layouts = {"users": WORKBOOK_USERS, "orders": WORKBOOK_ORDERS,
                "deliveries": WORKBOOK_DELIVERIES}
     for name, layout in layouts.items():
@@ -75,7 +76,9 @@ def run_spend_mart(spark: SparkSession, workbooks: dict[str, str], ns: str) -> D
             read_excel(spark, workbooks[name], layout).write.mode("append").parquet(
                 f"{ns}/raw/{name}")
     users = spark.read.parquet(f"{ns}/raw/users").select("name", "surname", "card_number").distinct()
-    orders = one_per_key(spark.read.parquet(f"{ns}/raw/orders").where("id IS NOT NULL"), ["id"])
+    raw = spark.read.parquet(f"{ns}/raw/orders")
+    orders = one_per_key(raw.where("id IS NOT NULL"), ["id"]).unionByName(
+        one_per_key(raw.where("id IS NULL"), ["source_file", "row_no"]))
     mart = tbl.VersionedTable(spark, f"{ns}/data_mart/spend_per_user")
     return mart.replace(user_spend_by_card(users, orders))
 

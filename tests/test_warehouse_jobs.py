@@ -81,3 +81,17 @@ def test_spend_mart_is_replaced_not_appended(spark, tmp_out):
     big = spark.createDataFrame([(v,) for v in ("3", "3.0", "1.0000001", "1.5", "99999999999", "x")], "v string")
     from tessera.operators.quality import coerce_int
     assert [r[0] for r in big.select(coerce_int("v", "int")).collect()] == [3, 3, None, None, None, None]
+
+
+def test_orders_without_an_id_count_once_each(spark, tmp_out):
+    # made-up workbooks; two orders lack an id and are otherwise alike
+    books = {"users": [["name", "surname", "city", "age", "card"], ["Ann", "Lee", "Oslo", 30, "0001"]],
+             "orders": [["id", "name", "quantity", "price", "total_price", "card"], [1, "lamp", 1, 10, 10, "0001"],
+                        [None, "desk", 1, 20, 20, "0001"], [None, "desk", 1, 20, 20, "0001"]]}
+    for name, rows in books.items():
+        with open(f"{tmp_out}/{name}.xlsx", "wb") as fh:
+            fh.write(_xlsx(rows))
+    paths = {name: f"{tmp_out}/{name}.xlsx" for name in books}
+    for _ in range(2):  # the second run loads the same workbooks again
+        mart = warehouse.run_spend_mart(spark, paths, f"{tmp_out}/ns")
+        assert [str(r.total_price) for r in mart.collect()] == ["50.00"]
