@@ -63,24 +63,29 @@ def user_spend_by_card(users: DataFrame, orders: DataFrame) -> DataFrame:
             .select("name", "surname", "total_price", "card_number"))
 
 
+def refresh_spend_mart(spark: SparkSession, ns: str) -> DataFrame:
+    """Replace the spend mart from the raw users and orders under ``ns``. Rows
+    may have been loaded again: each user row and each order counts once.
+    Orders without an id are told apart by source file and row number."""
+    users = spark.read.parquet(f"{ns}/raw/users").select("name", "surname", "card_number").distinct()
+    raw = spark.read.parquet(f"{ns}/raw/orders")
+    orders = one_per_key(raw.where("id IS NOT NULL"), ["id"]).unionByName(
+        one_per_key(raw.where("id IS NULL"), ["source_file", "row_no"]))
+    mart = tbl.VersionedTable(spark, f"{ns}/data_mart/spend_per_user")
+    return mart.replace(user_spend_by_card(users, orders))
+
+
 def run_spend_mart(spark: SparkSession, workbooks: dict[str, str], ns: str) -> DataFrame:
     """Users, orders and deliveries workbooks (paths or globs keyed by
     ``users``/``orders``/``deliveries``) appended to raw tables, then the
-    spend mart replaced. A workbook may be loaded again: of the raw rows, each
-    user row and each order counts once. Orders without an id are told apart
-    by workbook and row number."""
+    spend mart replaced. A workbook may be loaded again."""
     layouts = {"users": WORKBOOK_USERS, "orders": WORKBOOK_ORDERS,
                "deliveries": WORKBOOK_DELIVERIES}
     for name, layout in layouts.items():
         if name in workbooks:
             read_excel(spark, workbooks[name], layout).write.mode("append").parquet(
                 f"{ns}/raw/{name}")
-    users = spark.read.parquet(f"{ns}/raw/users").select("name", "surname", "card_number").distinct()
-    raw = spark.read.parquet(f"{ns}/raw/orders")
-    orders = one_per_key(raw.where("id IS NOT NULL"), ["id"]).unionByName(
-        one_per_key(raw.where("id IS NULL"), ["source_file", "row_no"]))
-    mart = tbl.VersionedTable(spark, f"{ns}/data_mart/spend_per_user")
-    return mart.replace(user_spend_by_card(users, orders))
+    return refresh_spend_mart(spark, ns)
 
 
 # Raw landed layouts of the customer pipeline.
