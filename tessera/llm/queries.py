@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, placement, privacy, quality, search, similarity, tokenfiles, toxicity
+from tessera.llm import (
+    bpe, clustering, mixing, placement, privacy, quality, search, similarity, subwords, tokenfiles, toxicity,
+)
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
 
@@ -77,3 +79,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that are most like each twentieth document."""
     return search.top_documents(documents(spark, data_dir), F.col("doc_id") % 20 == 0)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from its centroid, and
+    how tight clusters are."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    return clustering.describe_clusters(*clustering.cluster_vectors(vectors))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, from word and subword
+    vectors trained on three quarters of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return subwords.classify_quality(docs, labels(spark, data_dir)).select("doc_id", "held_out", "score", "predicted")
