@@ -46,6 +46,14 @@ def json_field(col, field: str) -> Column:
     return F.get_json_object(_col(col), f"$.{field}")
 
 
+def is_json(col) -> Column:
+    """Whether the whole text is one JSON value. Parsers ignore what follows a
+    value; but inside an array and inside an object, it breaks one of the two."""
+    c = _col(col)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+
+
 def decode_json(col, schema) -> Column:
     """UTF-8 JSON text or bytes -> record typed by ``schema``; malformed
     input gives NULL fields (see the sensor decoder for exact checks)."""

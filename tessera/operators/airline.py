@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import delay_micros, delay_minutes, weekday0, yyyymm
 from tessera.functions.numeric import round_ratio, rounded_mean
+from tessera.functions.text import is_json
+from tessera.operators.tables import explode_multivalued
 
 FARE_CLASSES = ("Business", "Economy", "Comfort")
 
@@ -466,13 +468,12 @@ def flights_per_airport(flights: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def passenger_phones(tickets: DataFrame) -> DataFrame:
-    """One row per distinct (ticket, phone) in the contact data's ``phone``
-    field, split on commas and trimmed; empty pieces dropped."""
-    phone = F.get_json_object("contact_data", "$.phone")
-    return (tickets.select("ticket_no", F.explode(F.split(phone, ",")).alias("phone"))
-            .select("ticket_no", F.trim("phone").alias("phone"))
-            .where(F.col("phone") != "")
-            .distinct())
+    """One row per ticket and different phone number in the contact data's
+    ``phone`` field, split on commas and trimmed; empty pieces are dropped.
+    Contact data that isn't JSON as a whole gives none. Tickets have one row
+    each, so numbers are compared within a row and nothing is shuffled."""
+    phone = F.when(is_json("contact_data"), F.get_json_object("contact_data", "$.phone"))
+    return explode_multivalued(tickets.select("ticket_no", phone.alias("phone")), "phone")
 
 
 def passenger_email_domains(tickets: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import dedup_by_key
+from tessera.session import scratch_path
 
 
 def _pick(movies: DataFrame, newest: bool) -> DataFrame:
@@ -120,3 +121,36 @@ def flatten_transactions(graph: dict[str, DataFrame]) -> DataFrame:
                   .withColumnRenamed("dst", "branch_code"), "transaction_id")
             .join(graph["Bank"], "branch_code")
             .select(*BANK_RECORD_COLUMNS))
+
+
+def separation(people: DataFrame, movies: DataFrame, acted_in: DataFrame, person_id: int | None = None) -> DataFrame:
+    """``person_id``, ``name`` and ``hops``, the number of shared films between
+    a person and the chosen one, for everyone who can be reached.
+
+    The chosen person is by default the one with the most films, ties by id.
+    The search goes out by one hop at a time: the films of the people found
+    last, then the casts of those films. Films and people are taken only once,
+    and a film's cast is never paired with itself, so each edge is used twice
+    whatever the size of casts. Every hop is written to the shared folder.
+    """
+    spark, path = people.sparkSession, scratch_path(people.sparkSession, "separation")
+    valid_edges(acted_in, people, movies).write.parquet(f"{path}/edges")
+    edges = spark.read.parquet(f"{path}/edges")
+    if person_id is None:
+        most = edges.groupBy("src").count().orderBy(F.desc("count"), "src").first()
+        person_id = most and most["src"]
+    people.where(F.col("person_id") == F.lit(person_id)).select(F.col("person_id").alias("src")).distinct().write.parquet(
+        f"{path}/people/hops=0")
+    films, hops, found = edges.select("dst").limit(0), 0, True
+    while found:
+        latest = spark.read.parquet(f"{path}/people/hops={hops}")
+        edges.join(latest, "src", "left_semi").select("dst").distinct().join(films, "dst", "left_anti").write.parquet(
+            f"{path}/films/hops={hops}")
+        casts = edges.join(spark.read.parquet(f"{path}/films/hops={hops}"), "dst", "left_semi").select("src").distinct()
+        films = spark.read.parquet(f"{path}/films").select("dst")
+        known = spark.read.parquet(f"{path}/people").select("src")
+        hops += 1
+        casts.join(known, "src", "left_anti").write.parquet(f"{path}/people/hops={hops}")
+        found = not spark.read.parquet(f"{path}/people/hops={hops}").isEmpty()
+    reached = spark.read.parquet(f"{path}/people").select(F.col("src").alias("person_id"), F.col("hops").cast("int"))
+    return reached.join(people.select("person_id", "name"), "person_id").select("person_id", "name", "hops")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.quality import failed_rules
+from tessera.session import scratch_path
 
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
@@ -211,3 +212,35 @@ def popularity_by_name(items: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
         F.sum("total_price").cast("decimal(18,2)").alias("total_revenue"),
         F.count_distinct("order_id").alias("order_count"))
+
+
+def bought_together(items: DataFrame, products: DataFrame, block: int = 1000) -> DataFrame:
+    """Pairs of product names that occur in the same orders.
+
+    ``product_a`` and ``product_b`` (normalized names, the smaller first),
+    ``orders_together`` and ``lift``: how many times more often they share an
+    order than if products were bought independently.
+
+    The names of an order are dealt into blocks of about ``block``, and each
+    pair of blocks meets under a key of its own. Ordinary orders have one
+    block; one with very many products is paired up by many tasks.
+    """
+    names = products.select("product_id", name_key("product_name").alias("name"))
+    path = scratch_path(items.sparkSession, "baskets")
+    items.join(names, "product_id").select("order_id", "name").distinct().write.parquet(path)
+    baskets = items.sparkSession.read.parquet(path)
+    large = baskets.groupBy("order_id").count().where(F.col("count") > block).select(
+        "order_id", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    dealt = baskets.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own, others = F.pmod(F.hash("name"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("order_id", F.col("name").alias("product_a"), own.alias("block_a"), others.alias("block_b"))
+    right = dealt.select("order_id", F.col("name").alias("product_b"), own.alias("block_b"), others.alias("block_a"))
+    pairs = left.join(right, ["order_id", "block_a", "block_b"]).where("product_a < product_b").groupBy(
+        "product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = baskets.groupBy("name").agg(F.count("*").alias("orders"))
+    total = baskets.select("order_id").distinct().count()
+    return (pairs.join(orders.select(F.col("name").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+            .join(orders.select(F.col("name").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together",
+                    (F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b")))
+                    .alias("lift")))

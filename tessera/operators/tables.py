@@ -52,23 +52,39 @@ def first_per_key(df: DataFrame, key, order: str) -> DataFrame:
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def audit_updates(target: DataFrame, updates: DataFrame, key: str, order: str) -> DataFrame:
+    """``updates`` with their ``outcome``: ``unknown`` if ``target`` has no such
+    key, ``superseded`` if a later update (by ``order``) has the same key, else
+    ``applied``. ``order`` differs between the updates of a key."""
+    last = updates.groupBy(key).agg(F.max(order).alias("_last")).join(target.select(key), key, "left_semi")
+    outcome = F.when(F.col("_last").isNull(), "unknown").when(F.col(order) < F.col("_last"), "superseded").otherwise("applied")
+    return updates.join(last, key, "left").select(*updates.columns, outcome.alias("outcome"))
+
+
+def apply_audited(target: DataFrame, audited: DataFrame, key: str, set_cols: list[str]) -> DataFrame:
+    """``target`` with ``set_cols`` taken from the applied updates among
+    ``audited``, the result of :func:`audit_updates`."""
+    applied = audited.where("outcome = 'applied'").select(
+        key, F.lit(True).alias("_m"), *[F.col(c).alias(f"_new_{c}") for c in set_cols])
+    joined = target.join(applied, key, "left")
+    return joined.select(*[F.when(F.col("_m"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in set_cols else F.col(c) for c in target.columns])
+
+
+def count_outcomes(audited: DataFrame) -> dict:
+    """The number of updates with a known key (``applied``, superseded ones
+    included) and of those without (``unknown``)."""
+    unknown = F.col("outcome") == "unknown"
+    return audited.agg(F.count_if(~unknown).alias("applied"), F.count_if(unknown).alias("unknown")).first().asDict()
+
+
 def update_from(target: DataFrame, updates: DataFrame, key: str, order: str,
                 set_cols: list[str]) -> tuple[DataFrame, dict]:
     """Batch update: for every target row whose key has updates, take
     ``set_cols`` from the last update (by ``order``). Unknown keys are
-    ignored. Returns the new contents and the number of matching updates
-    (``applied``) and of updates whose key is unknown (``unknown``)."""
-    last = last_per_key(updates.select(key, order, *set_cols), key, order)
-    renamed = last.select(F.col(key), F.lit(True).alias("_m"),
-                          *[F.col(c).alias(f"_new_{c}") for c in set_cols])
-    joined = target.join(renamed, key, "left")
-    new = joined.select(*[F.when(F.col("_m"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                          if c in set_cols else F.col(c) for c in target.columns])
-    keys = target.select(key).distinct()
-    counted = (updates.select(key).join(keys.withColumn("_known", F.lit(1)), key, "left")
-               .agg(F.count("_known").alias("applied"),
-                    F.count_if(F.col("_known").isNull()).alias("unknown")).first())
-    return new, {"applied": int(counted["applied"]), "unknown": int(counted["unknown"])}
+    ignored. Returns the new contents and the counts of :func:`count_outcomes`."""
+    audited = audit_updates(target, updates.select(key, order, *set_cols), key, order)
+    return apply_audited(target, audited, key, set_cols), count_outcomes(audited)
 
 
 def update_where(target: DataFrame, predicate: F.Column, values: dict) -> DataFrame:
@@ -114,8 +130,8 @@ def dense_ids(values: DataFrame, col: str, id_col: str, start: F.Column | int =
     spark = values.sparkSession
     from tessera.session import checkpoint_root
     checkpoint_root(spark)
-    n = num_buckets or spark.sparkContext.defaultParallelism
-    bucketed = (values.select(col).distinct().repartitionByRange(n, col)
+    ranges = [num_buckets] if num_buckets else []  # by default adaptive execution sizes them by the data
+    bucketed = (values.select(col).distinct().repartitionByRange(*ranges, col)
                 .withColumn("_bucket", F.spark_partition_id())
                 .checkpoint(eager=True))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

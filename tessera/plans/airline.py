@@ -7,11 +7,14 @@ views named like the tables; the tests run both and compare.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import airline as ops
+from tessera.operators import journeys
 from tessera.operators import tables as tbl
 from tessera.plans import sqltext as q
 from tessera.session import scratch_path
@@ -263,12 +266,13 @@ def apply_status_updates(spark: SparkSession, flights: DataFrame, updates: DataF
     """Apply a batch of ``(flight_id, new_status, seq)`` updates to flights:
     the last update per id wins, unknown ids are reported and skipped. The
     new table is written to a new location (never over the input) and read
-    back. Returns the new table and ``{"applied", "unknown"}`` counts."""
-    new_table, counts = tbl.update_from(flights, updates.withColumnRenamed("new_status", "status"),
-                                        "flight_id", "seq", ["status"])
+    back; every update is kept with its outcome in ``<out_path>_updates``.
+    Returns the new table and ``{"applied", "unknown"}`` counts."""
     path = out_path or scratch_path(spark, "flights_updated")
-    writers.write_table(new_table, path)
-    return spark.read.parquet(path), counts
+    writers.write_table(tbl.audit_updates(flights, updates, "flight_id", "seq"), f"{path}_updates")
+    audited = spark.read.parquet(f"{path}_updates").withColumnRenamed("new_status", "status")
+    writers.write_table(tbl.apply_audited(flights, audited, "flight_id", ["status"]), path)
+    return spark.read.parquet(path), tbl.count_outcomes(audited)
 
 
 def route_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -654,3 +658,26 @@ m AS (SELECT yyyymm FROM f GROUP BY 1 ORDER BY count(*) DESC, yyyymm LIMIT 1)
 SELECT flight_id, flight_no, scheduled_departure, departure_airport, arrival_airport, status, yyyymm
 FROM f WHERE yyyymm = (SELECT yyyymm FROM m)
 """
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str | None = None,
+                      start: dt.datetime | None = None) -> DataFrame:
+    """Earliest scheduled arrival at every airport within reach of ``origin``."""
+    return journeys.earliest_arrivals(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"), origin, start)
+
+
+EARLIEST_ARRIVALS_SQL = """
+WITH RECURSIVE o AS (
+  SELECT departure_airport AS code, (SELECT min(scheduled_departure) FROM flights) AS start
+  FROM flights GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+c AS (
+  SELECT f.flight_id, f.arrival_airport, f.scheduled_arrival FROM flights f, o
+  WHERE f.status <> 'Cancelled' AND f.departure_airport = o.code AND f.scheduled_departure >= o.start
+  UNION
+  SELECT f.flight_id, f.arrival_airport, f.scheduled_arrival
+  FROM c JOIN flights f ON f.departure_airport = c.arrival_airport AND f.scheduled_departure >= c.scheduled_arrival
+  WHERE f.status <> 'Cancelled')
+SELECT c.arrival_airport AS airport_code, a.airport_name, min(c.scheduled_arrival) AS earliest_arrival
+FROM c LEFT JOIN airports a ON a.airport_code = c.arrival_airport
+WHERE c.arrival_airport <> (SELECT code FROM o) GROUP BY 1, 2
+"""

@@ -151,3 +151,16 @@ SELECT reading_type, CAST(reading_ts AS DATE) AS day, count(*) AS readings,
   min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
 FROM r GROUP BY 1, 2
 """
+
+
+def sensor_two_hop_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Messages per topic after a router and a consumer for each topic."""
+    return s.run_two_hops(spark, data_dir, target or scratch_path(spark, "two_hops"))
+
+
+SENSOR_TWO_HOP_LOAD_SQL = f"""WITH {_DECODED}
+SELECT 'topic_' || message_type AS topic, count(*) AS routed, count(*) FILTER (WHERE reason IS NULL) AS stored,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+  min(reading_ts) FILTER (WHERE reason IS NULL) AS first_reading, max(reading_ts) FILTER (WHERE reason IS NULL) AS last_reading
+FROM d WHERE message_type IN ('temperature', 'humidity') GROUP BY 1
+"""

@@ -292,3 +292,21 @@ def product_mart_refresh(spark: SparkSession, data_dir: str, ns: str | None = No
 
 
 PRODUCT_MART_REFRESH_SQL = PRODUCT_POPULARITY_SQL
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with their lift."""
+    dp, _, di = _pure_detail(spark, data_dir)
+    return ops.bought_together(di, dp)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {_DETAIL_CTES},
+b AS (SELECT DISTINCT di.order_id, lower(regexp_replace(trim(dp.product_name), ' +', ' ', 'g')) AS name
+      FROM di JOIN dp ON dp.product_id = di.product_id),
+n AS (SELECT name, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.name AS product_a, y.name AS product_b, count(*) AS orders_together,
+  count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (any_value(nx.orders)::DOUBLE * any_value(ny.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.name < y.name
+JOIN n nx ON nx.name = x.name JOIN n ny ON ny.name = y.name
+GROUP BY 1, 2
+"""

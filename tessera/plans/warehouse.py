@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from tessera.operators import quality
 from tessera.operators import tables as tbl
 from tessera.sources.excel import read_excel
-from tessera.sources.tables import read_catalog_or_jdbc
+from tessera.sources.keyranges import key_ranges
+from tessera.sources.tables import read_catalog_or_jdbc, read_table
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
@@ -164,9 +165,9 @@ def extract_to_catalog(spark: SparkSession, tables: dict[str, str | None], datab
                        read=None) -> DataFrame:
     """Full scans of source tables into catalog tables ``database.<name>``.
 
-    ``tables`` maps a table name to its numeric key column (or None). With a
-    JDBC ``url`` each scan is split into ``num_partitions`` key ranges read
-    in parallel; ``read(name)`` may supply the source DataFrame instead (a
+    ``tables`` maps a table name to its key column (or None for one scan).
+    With a JDBC ``url`` each scan is split into ``num_partitions`` key ranges
+    read in parallel; ``read(name)`` may supply the source DataFrame instead (a
     folder of Parquet files, another catalog). Returns rows per table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -187,9 +188,9 @@ def extract_to_catalog(spark: SparkSession, tables: dict[str, str | None], datab
     return out
 
 
-# Airline tables and the numeric key each full scan is split on (None: one scan).
+# Airline tables and the key each full scan is split on (None: one scan).
 AIRLINE_TABLES = {"airports": None, "aircrafts": None, "seats": None, "flights": "flight_id",
-                  "bookings": None, "tickets": None, "ticket_flights": "flight_id",
+                  "bookings": "book_ref", "tickets": "ticket_no", "ticket_flights": "flight_id",
                   "boarding_passes": "flight_id"}
 
 
@@ -199,7 +200,14 @@ def airline_db_extract(spark: SparkSession, data_dir: str | None = None,
     """Copy the airline tables into catalog database ``database``: over JDBC
     from ``url`` (key-range partitioned scans), or from a folder of Parquet
     tables ``data_dir``. Returns rows per copied table."""
-    from tessera.sources.tables import read_table
     read = None if url else (lambda name: read_table(spark, data_dir, name))
     return extract_to_catalog(spark, AIRLINE_TABLES, database, url=url,
                               num_partitions=num_partitions, read=read)
+
+
+def text_key_ranges(spark: SparkSession, data_dir: str, parts: int = 16) -> DataFrame:
+    """Ranges of similar size over the text keys of tickets and bookings, by
+    which their full scans can be read in parallel."""
+    found = [key_ranges(read_table(spark, data_dir, name), AIRLINE_TABLES[name], parts).select(
+        F.lit(name).alias("table_name"), "*") for name in ("tickets", "bookings")]
+    return found[0].unionByName(found[1])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources import schemas
+from tessera.sources.keyranges import range_borders, range_predicates
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,32 +34,39 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_catalog_or_jdbc(spark: SparkSession, name: str, url: str | None = None,
                          partition_col: str | None = None, lower: int | None = None,
                          upper: int | None = None, num_partitions: int = 64,
-                         properties: dict | None = None) -> DataFrame:
+                         properties: dict | None = None, borders: list[str] | None = None,
+                         collation: str | None = None) -> DataFrame:
     """Full scan of a catalog table, or of a table in an external database.
 
-    With ``url`` the table is read over JDBC; with ``partition_col`` and its
-    bounds the scan is split into ``num_partitions`` key ranges read in
-    parallel by the executors instead of one connection.
+    With ``url`` the table is read over JDBC; with ``partition_col`` the scan
+    is split into ``num_partitions`` key ranges read in parallel by the
+    executors instead of one connection. A number or date column is split
+    evenly between its bounds. A text column is split at ``borders``, by
+    default those that cut its keys into parts of similar size; see
+    :mod:`tessera.sources.keyranges`, also for ``collation``.
     """
     if url is None:
         return spark.table(name)
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_col is not None:
-        if lower is None or upper is None:
-            bounds = (spark.read.format("jdbc").option("url", url)
-                      .options(**(properties or {}))
-                      .option("query", f"SELECT min({partition_col}) AS lo, "
-                                       f"max({partition_col}) AS hi FROM {name}")
-                      .load().first())
-            lower, upper = bounds["lo"], bounds["hi"]
-        if lower is not None and upper is not None:
-            reader = (reader.option("partitionColumn", partition_col)
-                      .option("lowerBound", str(lower))
-                      .option("upperBound", str(upper))
-                      .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    properties = properties or {}
+
+    def scan(table: str):
+        return spark.read.format("jdbc").options(url=url, dbtable=table, **properties)
+
+    if partition_col is None:
+        return scan(name).load()
+    keys = f"(SELECT {partition_col} FROM {name}) keys"
+    if borders is None and isinstance(scan(keys).load().schema[0].dataType, T.StringType):
+        borders = range_borders(scan(keys).load(), partition_col, num_partitions)
+    if borders is not None:
+        return spark.read.jdbc(url, name, predicates=range_predicates(borders, partition_col, collation),
+                               properties=properties)
+    if lower is None or upper is None:
+        ends = scan(f"(SELECT min({partition_col}) AS lo, max({partition_col}) AS hi FROM {name}) ends").load().first()
+        lower, upper = ends["lo"], ends["hi"]
+    if lower is None or upper is None:
+        return scan(name).load()
+    return scan(name).options(partitionColumn=partition_col, lowerBound=str(lower), upperBound=str(upper),
+                              numPartitions=str(num_partitions)).load()
 
 
 _BOUNDED: dict[str, bool] = {}

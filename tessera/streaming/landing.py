@@ -11,6 +11,7 @@ the two writes never duplicates rows.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,19 +22,42 @@ from pyspark.sql import functions as F
 def ingest_folder(spark: SparkSession, landing: str, schema, target: str, archive: str,
                   checkpoint: str, glob: str = "*.csv", max_files_per_trigger: int | None = None):
     """Append every new CSV file under ``landing`` matching ``glob`` to the
-    Parquet table ``target`` (with ``source_file``), archiving loaded files
-    under ``archive``. Returns the finished streaming query."""
-    reader = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
-              .option("pathGlobFilter", glob).option("cleanSource", "archive")
-              .option("sourceArchiveDir", archive))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.csv(landing).withColumn("source_file", F.col("_metadata.file_name"))
-    q = (rows.writeStream.format("parquet").outputMode("append")
-         .option("path", target).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+    Parquet table ``target`` (with ``source_file``), and move all loaded files
+    to ``archive``. Returns the finished streaming query.
+
+    The stream moves the files of a batch when the next one starts. So after
+    the files are loaded, an empty file of this run's own starts one more
+    batch, and is removed afterwards.
+    """
+    def drain():
+        reader = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
+                  .option("pathGlobFilter", glob).option("cleanSource", "archive")
+                  .option("sourceArchiveDir", archive))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.csv(landing).withColumn("source_file", F.col("_metadata.file_name"))
+        q = (rows.writeStream.format("parquet").outputMode("append")
+             .option("path", target).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return q
+
+    query = drain()
+    with _empty_file(spark, f"{landing.rstrip('/')}/{glob.replace('*', f'end-of-run-{uuid.uuid4().hex}')}"):
+        drain()
+    return query
+
+
+@contextlib.contextmanager
+def _empty_file(spark: SparkSession, path: str):
+    """A new, empty file in any storage that Spark can write to, while the block runs."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    storage.create(file, False).close()
+    try:
+        yield
+    finally:
+        storage.delete(file, False)
 
 
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -102,7 +102,7 @@ def decode(messages: DataFrame) -> DataFrame:
         value_d.cast(typed["value"]).alias("reading_value"))
 
 
-def keep_rows(decoded: DataFrame, condition: Column, *cols: Column) -> DataFrame:
+def keep_rows(decoded: DataFrame, condition: Column, *cols: Column | str) -> DataFrame:
     """Rows of ``decoded`` where ``condition`` holds, projected to ``cols``.
 
     Written as a generator over a zero-or-one element array instead of a
@@ -223,25 +223,90 @@ def route_topics(stream: DataFrame, path: str | None, checkpoint: str, kafka: di
     return w.start()
 
 
+# What streams that feed others write, and the column that parts it.
+ROUTED = "partition int, offset long, value binary, out_topic string"
+DECODED = "partition int, offset long, reading_ts timestamp_ntz, value double, payload string, reason string, output string"
+
+
+def read_part(spark: SparkSession, path: str, schema: str, column: str, part: str) -> DataFrame:
+    """One part of a table that another stream writes, as a stream of its own.
+
+    The table's commit log says which files count, so nothing that a failed
+    batch left behind is read, and only files of the ``part`` are opened.
+    """
+    return spark.readStream.schema(schema).parquet(path).where(F.col(column) == part).drop(column)
+
+
 def run_sensor_pipeline(spark: SparkSession, source: str, target: str,
                         kafka: dict | None = None) -> dict[str, str]:
     """Whole sensor job: temperature and humidity readings tables and the
-    malformed quarantine, each fed by its own consumer with its own
-    checkpoint under ``target``. Returns the table paths."""
-    paths = {}
+    malformed quarantine under ``target``. Returns the table paths.
+
+    Messages are decoded once, into a table parted by where they belong. Each
+    output has a consumer of its part with a checkpoint of its own.
+    """
+    known = F.col("message_type").isin(list(READING_TYPES))
+    output = F.when(F.col("reason").isNotNull(), "malformed").when(known, F.col("message_type"))
+    is_bad = F.col("reason").isNotNull()
+    decoded = keep_rows(decode(read_messages(spark, source, kafka=kafka)), output.isNotNull(),
+                        "partition", "offset", "reading_ts", F.col("reading_value").alias("value"),
+                        F.when(is_bad, F.col("payload")).alias("payload"), "reason", output.alias("output"))
+    to_table(decoded, f"{target}/decoded", f"{target}/_checkpoints/decoded", partition_by=["output"]).awaitTermination()
+    paths = {name: f"{target}/{name}_readings" for name in READING_TYPES} | {"malformed": f"{target}/malformed_messages"}
     queries = []
-    for name in ("temperature", "humidity"):
-        paths[name] = f"{target}/{name}_readings"
-        queries.append(sink_readings(read_messages(spark, source, kafka=kafka), name,
-                                     paths[name], f"{target}/_checkpoints/{name}"))
-    paths["malformed"] = f"{target}/malformed_messages"
-    queries.append(sink_malformed(read_messages(spark, source, kafka=kafka), paths["malformed"],
-                                  f"{target}/_checkpoints/malformed"))
+    for name, path in paths.items():
+        columns = ("payload", "reason") if name == "malformed" else ("reading_ts", "value")
+        rows = read_part(spark, f"{target}/decoded", DECODED, "output", name).select("partition", "offset", *columns)
+        queries.append(to_table(rows, path, f"{target}/_checkpoints/{name}"))
     for q in queries:
         q.awaitTermination()
     return paths
 
 
+def sink_topic(topic: DataFrame, path: str, checkpoint: str):
+    """Consumer of one routed topic: complete messages become readings,
+    others are kept with the reason. Both go to one table, parted by
+    ``outcome`` (stored or rejected), so that a message is parsed once."""
+    decoded = decode(topic.withColumn("timestamp", F.lit(None).cast("timestamp_ntz")))
+    good = F.col("reason").isNull()
+    rows = keep_rows(decoded, F.lit(True), "partition", "offset", F.when(good, F.col("reading_ts")).alias("reading_ts"),
+                     F.when(good, F.col("reading_value")).alias("value"), F.when(~good, F.col("payload")).alias("payload"),
+                     "reason", F.when(good, "stored").otherwise("rejected").alias("outcome"))
+    return to_table(rows, path, checkpoint, partition_by=["outcome"])
+
+
+CONSUMED = "partition int, offset long, reading_ts timestamp_ntz, value double, payload string, reason string, outcome string"
+
+
+def run_two_hops(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Route raw messages to a topic per reading type, consume each topic, and
+    reconcile both hops: per topic that received messages, how many were
+    ``routed``, ``stored`` and ``rejected``, and the span of stored readings.
+
+    A consumer reads only its topic. Router and consumers keep their own
+    checkpoints under ``target``, so each can be stopped and run again.
+    """
+    topics = f"{target}/topics"
+    route_topics(read_messages(spark, source), topics, f"{target}/_checkpoints/router").awaitTermination()
+    consumers, names = [], [f"topic_{t}" for t in READING_TYPES]
+    for name in names:
+        topic = read_part(spark, topics, ROUTED, "out_topic", name)
+        consumers.append(sink_topic(topic, f"{target}/{name}", f"{target}/_checkpoints/{name}"))
+    for q in consumers:
+        q.awaitTermination()
+    routed_rows = spark.read.schema(ROUTED).parquet(topics).groupBy(F.col("out_topic").alias("topic")).agg(
+        F.count("*").alias("routed"))
+    consumed = None
+    for name in names:
+        rows = spark.read.schema(CONSUMED).parquet(f"{target}/{name}").select(F.lit(name).alias("topic"), "outcome", "reading_ts")
+        consumed = rows if consumed is None else consumed.unionByName(rows)
+    hops = consumed.groupBy("topic").agg(
+        F.count_if(F.col("outcome") == "stored").alias("stored"), F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+        F.min("reading_ts").alias("first_reading"), F.max("reading_ts").alias("last_reading"))
+    return routed_rows.join(hops, "topic", "left").select(
+        "topic", "routed", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("stored", "rejected")), "first_reading", "last_reading")
+
+
 def daily_reading_stats(decoded: DataFrame) -> DataFrame:
     """Per reading type and calendar day of the payload time: readings and
     the smallest, largest and mean value (re-sent copies count again, as

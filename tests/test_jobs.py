@@ -7,6 +7,7 @@ import math
 import os
 import zipfile
 from decimal import Decimal
+from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -164,6 +165,8 @@ def test_landing_folder_moves_files_and_restarts_cleanly(spark, tmp_out):
     args = (spark, f"{tmp_out}/in/users", schema, f"{tmp_out}/raw/users",
             f"{tmp_out}/archive", f"{tmp_out}/ckpt")
     landing.ingest_folder(*args)
+    loaded = [*Path(f"{tmp_out}/archive").rglob("*.csv")]
+    assert len(loaded) == 3 and not [*Path(f"{tmp_out}/in/users").glob("*.csv")]
     landing.ingest_folder(*args)
     raw = spark.read.parquet(f"{tmp_out}/raw/users")
     assert raw.count() == 30 and raw.select("user_id").distinct().count() == 30
@@ -241,6 +244,8 @@ def test_status_update_job(spark, sf001, tmp_out):
                                     "flight_id long, new_status string, seq long")
     new, counts = airline.apply_status_updates(spark, flights, updates, f"{tmp_out}/flights")
     assert counts == {"applied": 2, "unknown": 1}
+    assert {(r.flight_id, r.seq): r.outcome for r in spark.read.parquet(f"{tmp_out}/flights_updates").collect()} == {
+        (1, 1): "superseded", (1, 2): "applied", (999999, 3): "unknown"}
     assert new.where("flight_id = 1").first().status == "Delayed"
     assert new.count() == flights.count()
 

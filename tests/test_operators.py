@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.binning import cut
 from tessera.functions.numeric import round_ratio, rounded_mean
 from tessera.functions.text import array_mean, email_domain, int_array
-from tessera.operators import people, promotions, relational, reports, sessions, tables
+from tessera.operators import airline, people, promotions, relational, reports, sessions, tables
 
 
 def test_round_ratio_ties_away_from_zero(spark):
@@ -233,3 +233,13 @@ def test_dedup_keeps_groups_whose_order_is_null(spark):
     first = {r.k: r.v for r in relational.dedup_by_key(df, ["k"], F.col("seq")).collect()}
     last = {r.k: r.v for r in relational.dedup_by_key(df, ["k"], F.col("seq"), "last").collect()}
     assert first == {1: "a", 2: "c"} and last == {1: "a", 2: "c"}
+
+
+def test_broken_contacts_give_no_phones(spark):
+    # made-up contact data
+    contacts = ['{"phone": "+1, +2 ,,+1"}', '{"phone": "+3"} tail', '{"phone": "+4"', '{"email": "a@b.example"}', "", None,
+                '{"phone": "+5"}, {}', '{"phone": "+6"}] [1']
+    tickets = spark.createDataFrame([(str(i), c) for i, c in enumerate(contacts)], "ticket_no string, contact_data string")
+    found = airline.passenger_phones(tickets)
+    assert sorted(map(tuple, found.collect())) == [("0", "+1"), ("0", "+2")]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

@@ -19,6 +19,7 @@ CASES = [
     ("sensor_message_type_counts", plans.SENSOR_MESSAGE_TYPE_COUNTS_SQL),
     ("sensor_late_readings", plans.SENSOR_LATE_READINGS_SQL),
     ("sensor_daily_stats", plans.SENSOR_DAILY_STATS_SQL),
+    ("sensor_two_hop_load", plans.SENSOR_TWO_HOP_LOAD_SQL),
 ]
 
 
@@ -84,3 +85,26 @@ def test_incremental_runs_neither_lose_nor_repeat(spark, sf0001, tmp_out):
     expected = s.readings(s.decode(msgs), ("humidity",))
     assert 0 < first < both.count() == expected.count()
     assert both.select("partition", "offset").distinct().count() == both.count()
+
+
+def test_two_hops_go_on_where_they_stopped(spark, sf0001, tmp_out):
+    from pyspark.sql import functions as F
+    from tessera.sources.tables import read_table
+    messages = read_table(spark, sf0001, "sensor_messages")
+    half = F.col("offset") % 2 == 0
+    topic = f"{tmp_out}/in/sensor_messages.parquet"
+    messages.where(half).coalesce(1).write.parquet(topic)
+    seen = [s.run_two_hops(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect() for _ in range(2)]
+    assert sorted(seen[0]) == sorted(seen[1]) and len(seen[0]) == 2
+    messages.where(~half).coalesce(1).write.mode("append").parquet(topic)
+    # the router stops before the consumers run: they catch up in the next run
+    s.route_topics(s.read_messages(spark, f"{tmp_out}/in"), f"{tmp_out}/out/topics", f"{tmp_out}/out/_checkpoints/router").awaitTermination()
+    whole = {r["topic"]: r for r in s.run_two_hops(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect()}
+    want = {r["topic"]: r for r in plans.sensor_two_hop_load(spark, sf0001).collect()}
+    assert whole == want and all(r["routed"] == r["stored"] + r["rejected"] > 0 for r in whole.values())
+    assert whole["topic_humidity"]["routed"] > next(r["routed"] for r in seen[0] if r["topic"] == "topic_humidity")
+    # a consumer opens only the files of its own topic
+    part = s.read_part(spark, f"{tmp_out}/out/topics", s.ROUTED, "out_topic", "topic_humidity")
+    files = part.select(F.col("_metadata.file_path").alias("f"))
+    s.to_table(files, f"{tmp_out}/files", f"{tmp_out}/files_state").awaitTermination()
+    assert all("out_topic=topic_humidity" in r["f"] for r in spark.read.parquet(f"{tmp_out}/files").distinct().collect())
