@@ -583,3 +583,16 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
                     _us_to_seconds(F.col("max_us")).alias("max_delay"),
                     round_ratio(F.col("sum_us"), F.col("departed") * F.lit(1_000_000), 2,
                                 "decimal(18,2)").alias("avg_delay"))
+
+
+def no_show_report(flights: DataFrame, ticket_flights: DataFrame, boarding_passes: DataFrame) -> DataFrame:
+    """Per departed flight with tickets: ``sold`` legs, ``boarded`` ones (those
+    with a pass for this very leg), ``no_shows`` and the sum of their fares."""
+    departed = flights.where(F.col("actual_departure").isNotNull()).select("flight_id")
+    passes = boarding_passes.select("ticket_no", "flight_id", F.lit(True).alias("boarded"))
+    legs = ticket_flights.select("ticket_no", "flight_id", "amount").join(departed, "flight_id", "left_semi").join(
+        passes, ["ticket_no", "flight_id"], "left")
+    missing = F.col("boarded").isNull()
+    return legs.groupBy("flight_id").agg(
+        F.count("*").alias("sold"), F.count("boarded").alias("boarded"), F.count_if(missing).alias("no_shows"),
+        F.coalesce(F.sum(F.when(missing, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("no_show_fares"))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import _unscale
@@ -114,3 +114,40 @@ def client_statement(txns: DataFrame, order: list[Column], client_of: Column, cl
     return (guarded_ledger(own, order).where("accepted")
             .orderBy("account", "pos")
             .select("account", "txn_type", "amount", "ts"))
+
+
+def suspicious_withdrawals(ledger: DataFrame, percent: float = 50) -> DataFrame:
+    """Withdrawals of more than ``percent`` of the balance just before them,
+    accepted or not. That balance follows from the one after: a rejected
+    withdrawal leaves it as it was."""
+    before = F.col("balance") + F.when(F.col("accepted"), F.col("amount")).otherwise(0)
+    rows = ledger.where((F.col("txn_type") == "withdraw") & F.col("amount").isNotNull()).withColumn(
+        "balance_before", before.cast("decimal(20,2)"))
+    share = F.lit(str(percent)).cast("decimal(10,4)")
+    return rows.where(F.col("amount") * 100 > F.col("balance_before") * share).select(
+        "account", "event_id", "ts", "amount", "balance_before", "accepted")
+
+
+def daily_statements(ledger: DataFrame) -> DataFrame:
+    """Per account and day, from its first to its last, with days on which
+    nothing happened: opening balance, income, expense, number of rejected
+    withdrawals and closing balance. Rows without a time come last, as a
+    statement without a day."""
+    def total(kind: str, name: str) -> Column:
+        counted = (F.col("txn_type") == kind) & F.col("accepted")
+        return F.coalesce(F.sum(F.when(counted, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias(name)
+
+    busy = ledger.groupBy("account", F.to_date("ts").alias("day")).agg(
+        total("deposit", "income"), total("withdraw", "expense"), F.count_if(~F.col("accepted")).alias("rejected"),
+        F.max_by("balance", "pos").alias("closing_balance"))
+    days = busy.where("day IS NOT NULL").groupBy("account").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    rows = days.unionByName(busy.where("day IS NULL").select("account", "day")).alias("d").join(
+        busy.alias("b"), (F.col("d.account") == F.col("b.account")) & F.col("d.day").eqNullSafe(F.col("b.day")), "left")
+    in_order = Window.partitionBy("account").orderBy(F.asc_nulls_last("day"))
+    none = F.lit(0).cast("decimal(20,2)")
+    rows = rows.select("d.account", "d.day", *(F.coalesce(c, none).alias(c) for c in ("income", "expense")),
+                       F.coalesce("rejected", F.lit(0)).alias("rejected"),
+                       F.last("closing_balance", ignorenulls=True).over(
+                           Window.partitionBy("d.account").orderBy(F.asc_nulls_last("d.day"))).alias("closing_balance"))
+    return rows.select("account", "day", F.coalesce(F.lag("closing_balance").over(in_order), none).alias("opening_balance"),
+                       "income", "expense", "rejected", "closing_balance")

@@ -244,3 +244,15 @@ def bought_together(items: DataFrame, products: DataFrame, block: int = 1000) ->
             .select("product_a", "product_b", "orders_together",
                     (F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b")))
                     .alias("lift")))
+
+
+def daily_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day with items: ``period``, ``total_sales`` and ``top_product_id``,
+    the product with the largest sales, ties to the smallest id. Items are
+    summed per order and product before they meet the orders."""
+    sold = items.groupBy("order_id", "product_id").agg(F.sum("total_price").alias("sales"))
+    per_product = sold.join(orders.select("order_id", F.to_date("order_date").alias("period")), "order_id").groupBy(
+        "period", "product_id").agg(F.sum("sales").alias("sales"))
+    return per_product.groupBy("period").agg(
+        F.sum("sales").cast("decimal(18,2)").alias("total_sales"),
+        F.min_by("product_id", F.struct(-F.col("sales"), "product_id")).alias("top_product_id"))

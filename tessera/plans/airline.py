@@ -681,3 +681,16 @@ SELECT c.arrival_airport AS airport_code, a.airport_name, min(c.scheduled_arriva
 FROM c LEFT JOIN airports a ON a.airport_code = c.arrival_airport
 WHERE c.arrival_airport <> (SELECT code FROM o) GROUP BY 1, 2
 """
+
+
+def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets sold, passengers boarded and no-shows per departed flight."""
+    return ops.no_show_report(*(_t(spark, data_dir, t) for t in ("flights", "ticket_flights", "boarding_passes")))
+
+
+NO_SHOW_REPORT_SQL = """
+SELECT t.flight_id, count(*) AS sold, count(b.ticket_no) AS boarded, count(*) FILTER (WHERE b.ticket_no IS NULL) AS no_shows,
+  CAST(coalesce(sum(t.amount) FILTER (WHERE b.ticket_no IS NULL), 0) AS DECIMAL(20,2)) AS no_show_fares
+FROM ticket_flights t LEFT JOIN boarding_passes b ON b.ticket_no = t.ticket_no AND b.flight_id = t.flight_id
+WHERE t.flight_id IN (SELECT flight_id FROM flights WHERE actual_departure IS NOT NULL) GROUP BY 1
+"""

@@ -92,6 +92,28 @@ def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:
     return mart.replace(tbl.upsert(mart.read(), fresh, "product_id"))
 
 
+def refresh_sales_stats(spark: SparkSession, ns: str) -> DataFrame:
+    """Update the sales statistics mart from the whole detail layer: per day
+    its sales and best product. A stored day keeps its ``stat_id``."""
+    fresh = ops.daily_sales(spark.read.parquet(f"{ns}/dds/order_items"), spark.read.parquet(f"{ns}/dds/orders"))
+    mart = tbl.VersionedTable(spark, f"{ns}/data_mart/dm_sales_stats")
+    stored = None if mart.path is None else mart.read()
+    ids = tbl.assign_keys(fresh, stored, "period", "stat_id")
+    if stored is None:
+        return mart.replace(fresh.join(ids, "period"))
+    ids = ids.unionByName(stored.select("period", "stat_id"))
+    return mart.replace(tbl.upsert(stored, fresh.join(ids, "period").select(*stored.columns), "period"))
+
+
+def run_sales_stats(spark: SparkSession, raw_products: DataFrame, raw_orders: DataFrame,
+                    raw_items: DataFrame, ns: str) -> DataFrame:
+    """Load the detail layer (parents first), then the sales statistics mart."""
+    load_detail_products(spark, raw_products, ns)
+    load_detail_orders(spark, raw_orders, ns)
+    load_detail_items(spark, raw_items, ns)
+    return refresh_sales_stats(spark, ns)
+
+
 def run_product_mart(spark: SparkSession, raw_products: DataFrame, raw_orders: DataFrame,
                      raw_items: DataFrame, ns: str) -> DataFrame:
     """Whole shop job: detail products, then orders, then items (parents
@@ -310,3 +332,18 @@ FROM b x JOIN b y ON x.order_id = y.order_id AND x.name < y.name
 JOIN n nx ON nx.name = x.name JOIN n ny ON ny.name = y.name
 GROUP BY 1, 2
 """
+
+
+def sales_stats_mart(spark: SparkSession, data_dir: str, ns: str | None = None) -> DataFrame:
+    """Total sales and best product per day, after the whole load."""
+    return run_sales_stats(spark, *_raw(spark, data_dir), ns or scratch_path(spark, "shop_ns")).select(
+        "period", "total_sales", "top_product_id")
+
+
+SALES_STATS_MART_SQL = f"""WITH {_DETAIL_CTES},
+d AS (SELECT CAST(dord.order_date AS DATE) AS period, di.product_id, sum(di.total_price) AS sales
+      FROM di JOIN dord ON dord.order_id = di.order_id GROUP BY 1, 2)
+SELECT period, CAST(sum(sales) AS DECIMAL(18,2)) AS total_sales,
+  first(product_id ORDER BY sales DESC, product_id) AS top_product_id
+FROM d GROUP BY 1
+"""
