@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
+from tessera.sources.tables import read_if_stored
 
 
 @contextlib.contextmanager
@@ -168,12 +169,8 @@ class VersionedTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _pointer(self):
-        from pyspark.errors import AnalysisException
-        try:
-            return (self.spark.read.schema("version int, path string")
-                    .parquet(f"{self.root}/current").orderBy(F.desc("version"), "path").first())
-        except AnalysisException:
-            return None
+        stored = read_if_stored(self.spark, f"{self.root}/current", "version int, path string")
+        return stored and stored.orderBy(F.desc("version"), "path").first()
 
     @property
     def path(self) -> str | None:

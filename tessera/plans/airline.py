@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from tessera.operators import journeys
 from tessera.operators import tables as tbl
 from tessera.plans import sqltext as q
 from tessera.session import scratch_path
-from tessera.sources.tables import dimension, read_table
+from tessera.sources.tables import dimension, read_if_stored, read_table
 from tessera.sources import writers
 
 
@@ -618,9 +617,8 @@ def seat_lookup_on_layout(spark: SparkSession, data_dir: str, seat: str = "13A",
     when ``layout_path`` does not hold it yet): min/max statistics and bloom
     filters let the scan skip files and row groups without the seat."""
     path = layout_path or scratch_path(spark, "passes_by_seat")
-    try:
-        passes = spark.read.parquet(path)
-    except AnalysisException:
+    passes = read_if_stored(spark, path)
+    if passes is None:
         writers.write_clustered(_t(spark, data_dir, "boarding_passes"), path, ["seat_no", "flight_id"],
                                 bloom_columns=["seat_no"])
         passes = spark.read.parquet(path)
@@ -636,9 +634,8 @@ def flights_in_month(spark: SparkSession, data_dir: str, month: int | None = Non
     month, ties to the earliest), read from the month-partitioned layout so
     only that month's folder is listed and scanned."""
     path = layout_path or scratch_path(spark, "flights_monthly")
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+    table = read_if_stored(spark, path)
+    if table is None:
         writers.write_monthly(ops.with_yyyymm(_t(spark, data_dir, "flights")), path,
                               "yyyymm", "flight_id")
         table = spark.read.parquet(path)

@@ -3,11 +3,11 @@ customer -> transaction -> bank paths and insert unseen transactions."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph as ops
 from tessera.operators.tables import first_per_key, new_rows
+from tessera.sources.tables import read_if_stored
 
 
 def run_graph_export(spark: SparkSession, records: DataFrame, target: str,
@@ -17,10 +17,7 @@ def run_graph_export(spark: SparkSession, records: DataFrame, target: str,
     flat = ops.flatten_transactions(ops.build_transaction_graph(records, order))
     # one row per transaction, also where its records name several accounts or banks
     flat = first_per_key(flat, "transaction_id", "account_number").select(*flat.columns)
-    try:
-        stored = spark.read.parquet(target)
-        fresh = new_rows(flat, stored, "transaction_id")
-    except AnalysisException:
-        fresh = flat
+    stored = read_if_stored(spark, target)
+    fresh = flat if stored is None else new_rows(flat, stored, "transaction_id")
     fresh.write.mode("append").parquet(target)
     return spark.read.parquet(target)

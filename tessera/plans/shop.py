@@ -17,27 +17,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import shop as ops
 from tessera.operators import tables as tbl
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_if_stored, read_table, spread
 
 _RX = r"'^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$'"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append_new(spark: SparkSession, incoming: DataFrame, path: str, key: str) -> DataFrame:
     """Append rows whose key is not stored at ``path`` yet; return the table."""
-    stored = _read_or_none(spark, path)
+    stored = read_if_stored(spark, path)
     fresh = incoming if stored is None else tbl.new_rows(incoming, stored, key)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -128,7 +120,7 @@ def run_product_mart(spark: SparkSession, raw_products: DataFrame, raw_orders: D
 def assign_product_keys(spark: SparkSession, raw_products: DataFrame, path: str) -> DataFrame:
     """Dense product keys for names: stored names keep their key, new names
     continue from the largest stored key in code-point order."""
-    stored = _read_or_none(spark, path)
+    stored = read_if_stored(spark, path)
     fresh = tbl.assign_keys(raw_products.select("product_name"), stored, "product_name",
                             "product_key")
     fresh.write.mode("append").parquet(path)

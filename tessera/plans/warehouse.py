@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import quality
 from tessera.operators import tables as tbl
+from tessera.operators.relational import distinct_rows
 from tessera.sources.excel import read_excel
 from tessera.sources.keyranges import key_ranges
-from tessera.sources.tables import read_catalog_or_jdbc, read_table
+from tessera.sources.tables import read_catalog_or_jdbc, read_if_stored, read_table
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 
@@ -40,13 +40,6 @@ WORKBOOK_DELIVERIES = _schema(
     ("warehouse", S), ("warehouse_address", S))
 
 
-def _read_or_none(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def one_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     """The smallest row of each key, by its remaining columns."""
     others = [c for c in df.columns if c not in key]
@@ -68,7 +61,7 @@ def refresh_spend_mart(spark: SparkSession, ns: str) -> DataFrame:
     """Replace the spend mart from the raw users and orders under ``ns``. Rows
     may have been loaded again: each user row and each order counts once.
     Orders without an id are told apart by source file and row number."""
-    users = spark.read.parquet(f"{ns}/raw/users").select("name", "surname", "card_number").distinct()
+    users = distinct_rows(spark.read.parquet(f"{ns}/raw/users"), ["name", "surname", "card_number"])
     raw = spark.read.parquet(f"{ns}/raw/orders")
     orders = one_per_key(raw.where("id IS NOT NULL"), ["id"]).unionByName(
         one_per_key(raw.where("id IS NULL"), ["source_file", "row_no"]))
@@ -119,7 +112,7 @@ def validate_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _append_new(spark, incoming: DataFrame, path: str, key: list[str]) -> DataFrame:
-    stored = _read_or_none(spark, path)
+    stored = read_if_stored(spark, path)
     fresh = incoming if stored is None else tbl.new_rows(incoming, stored, key)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -148,7 +141,7 @@ def run_customer_dds(spark: SparkSession, raw_users: DataFrame, raw_orders: Data
         users.select("card_number", "user_id"), ["card_number"]), f"{ns}/dds/cards",
         ["card_number"])
     products_path = f"{ns}/dds/products"
-    stored = _read_or_none(spark, products_path)
+    stored = read_if_stored(spark, products_path)
     fresh = tbl.assign_keys(orders.select(F.col("product").alias("product_name")),
                             stored, "product_name", "product_id")
     fresh.select("product_id", "product_name").write.mode("append").parquet(products_path)

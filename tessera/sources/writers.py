@@ -48,14 +48,21 @@ def write_lines(df: DataFrame, path: str, line: F.Column,
     w.text(path)
 
 
+ROWS_PER_FILE = 5_000_000
+
+
+def _files(df: DataFrame) -> int:
+    """One file for every 5 million rows, and one for each core at least."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_FILE)
+
+
 def write_monthly(df: DataFrame, path: str, part_col: str, order_col: str,
                   num_partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Partition folders by ``part_col`` with rows sorted by ``order_col``
     inside every file. Range partitioning on ``(part_col, order_col)`` splits
     a large month over several tasks instead of one; unless ``num_partitions``
     is given, their number follows the size of the data."""
-    ranges = [num_partitions] if num_partitions else []
-    (df.repartitionByRange(*ranges, part_col, order_col)
+    (df.repartitionByRange(num_partitions or _files(df), part_col, order_col)
      .sortWithinPartitions(part_col, order_col)
      .write.mode(mode).partitionBy(part_col).parquet(path))
 
@@ -69,8 +76,7 @@ def write_clustered(df: DataFrame, path: str, sort_by: list[str],
     optional Parquet bloom filters) let a lookup skip most files. With
     ``bucket_by`` and ``table`` the rows are also bucketed in the catalog so
     repeated joins on that key need no shuffle."""
-    ranges = [num_partitions] if num_partitions else []
-    out = df.repartitionByRange(*ranges, *sort_by).sortWithinPartitions(*sort_by)
+    out = df.repartitionByRange(num_partitions or _files(df), *sort_by).sortWithinPartitions(*sort_by)
     w = out.write.mode(mode)
     for c in bloom_columns or []:
         w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")

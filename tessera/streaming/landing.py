@@ -12,12 +12,14 @@ the two writes never duplicates rows.
 from __future__ import annotations
 
 import contextlib
+import itertools
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import read_if_stored
+
 
 def ingest_folder(spark: SparkSession, landing: str, schema, target: str, archive: str,
                   checkpoint: str, glob: str = "*.csv", max_files_per_trigger: int | None = None):
@@ -71,13 +73,6 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _read_or_none(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def list_objects(spark: SparkSession, prefix: str, glob: str = "*.csv") -> DataFrame:
     """Object keys under ``prefix`` with size and modification time; file
     contents are not read."""
@@ -87,25 +82,27 @@ def list_objects(spark: SparkSession, prefix: str, glob: str = "*.csv") -> DataF
 
 
 def ingest_new_objects(spark: SparkSession, prefix: str, schema, target: str, ledger: str,
-                       glob: str = "*.csv") -> DataFrame:
+                       glob: str = "*.csv", keys_per_load: int = 10_000) -> DataFrame:
     """Load the CSV objects under ``prefix`` whose key is not yet in the
     ``ledger`` table, then record their keys. A changed object whose key is
-    already recorded is not reloaded. Returns the keys loaded by this run."""
-    keys = list_objects(spark, prefix, glob).select("filekey")
-    done = _read_or_none(spark, ledger)
+    already recorded is not reloaded. Returns the keys loaded by this run.
+
+    The reader needs paths, so the driver holds ``keys_per_load`` keys at a
+    time. Each such load is recorded by itself: after an interruption the next
+    run goes on with the keys that are left."""
+    keys, done = list_objects(spark, prefix, glob).select("filekey"), read_if_stored(spark, ledger)
     fresh = keys if done is None else keys.join(done.select("filekey"), "filekey", "left_anti")
-    # the new keys' paths are handed to the reader; this is file metadata only
-    paths = [r["filekey"] for r in fresh.collect()]
-    if not paths:
-        return spark.createDataFrame([], "filekey string, load_id string")
-    load_id = uuid.uuid4().hex
-    rows = (spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)
-            .withColumn("_filekey", F.col("_metadata.file_path"))
-            .withColumn("_load_id", F.lit(load_id)))
-    rows.write.mode("append").parquet(target)
-    entries = spark.createDataFrame([(p, load_id) for p in paths], "filekey string, load_id string")
-    entries.write.mode("append").parquet(ledger)
-    return entries
+    layout, loads = "filekey string, load_id string", []
+    for some in itertools.batched((r["filekey"] for r in fresh.toLocalIterator()), keys_per_load):
+        loads.append(uuid.uuid4().hex)
+        rows = (spark.read.schema(schema).option("header", True).option("escape", '"').csv([*some])
+                .withColumn("_filekey", F.col("_metadata.file_path"))
+                .withColumn("_load_id", F.lit(loads[-1])))
+        rows.write.mode("append").parquet(target)
+        spark.createDataFrame([(key, loads[-1]) for key in some], layout).write.mode("append").parquet(ledger)
+    if not loads:
+        return spark.createDataFrame([], layout)
+    return spark.read.schema(layout).parquet(ledger).where(F.col("load_id").isin(loads))
 
 
 def loaded_rows(spark: SparkSession, target: str, ledger: str) -> DataFrame:

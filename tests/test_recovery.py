@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.tables import VersionedTable
 from tessera.sources.schemas import SENSOR_MESSAGES
+from tessera.sources.tables import read_if_stored
+from tessera.sources.text import read_lines
 from tessera.streaming import landing, sensors
 
 
@@ -53,3 +55,33 @@ def test_rows_of_a_key_with_a_blank_are_shown(spark, tmp_out):
     spark.createDataFrame([(1,), (2,)], "id int").coalesce(1).write.option("header", True).csv(f"{tmp_out}/store/a b")
     landing.ingest_new_objects(spark, f"{tmp_out}/store", "id int", f"{tmp_out}/rows", f"{tmp_out}/ledger")
     assert landing.loaded_rows(spark, f"{tmp_out}/rows", f"{tmp_out}/ledger").count() == 2
+
+
+def test_objects_are_loaded_in_parts_that_each_count(spark, tmp_out):
+    spark.range(7).withColumn("x", F.lit("x")).repartition(7, "id").write.option("header", True).csv(f"{tmp_out}/store")
+    args = (spark, f"{tmp_out}/store", "id int, x string", f"{tmp_out}/rows", f"{tmp_out}/ledger")
+    files = landing.list_objects(spark, f"{tmp_out}/store").count()
+    assert landing.ingest_new_objects(*args, keys_per_load=2).count() == files > 2
+    assert landing.loaded_rows(spark, f"{tmp_out}/rows", f"{tmp_out}/ledger").count() == 7
+    assert landing.ingest_new_objects(*args).count() == 0
+
+
+def test_line_order_holds_across_parts_of_a_file(spark, tmp_out):
+    with open(f"{tmp_out}/lines.txt", "w") as file:
+        file.writelines(f"{i}\n" for i in range(5000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000b")
+    try:
+        lines = read_lines(spark, f"{tmp_out}/lines.txt")
+        assert lines.select("line_no.part").distinct().count() > 3
+        assert [int(r["line"]) for r in lines.orderBy("line_no").collect()] == [*range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_broken_table_is_not_taken_for_a_missing_one(spark, tmp_out):
+    assert read_if_stored(spark, f"{tmp_out}/none") is None
+    with open(f"{tmp_out}/broken.parquet", "w") as file:
+        file.write("no table")
+    with pytest.raises(Exception):
+        read_if_stored(spark, f"{tmp_out}/broken.parquet").count()
