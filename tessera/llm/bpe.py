@@ -197,12 +197,15 @@ class Merges:
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """Split at white space. The separators 0x1C to 0x1F aren't white space
+    """Split at white space, and before a comma or full stop that ends a piece. The separators 0x1C to 0x1F aren't white space
     to a tokenizer, unlike to most string functions."""
     texts = texts.fill_null("")
     if pc.any(pc.match_substring_regex(texts, "[\\x1c-\\x1f]")).as_py():
         space = regex.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
         return pa.array([space.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+    if not pc.any(pc.match_substring(texts, "<|")).as_py():  # there can't be a special token
+        # A-Z become a-z anyway, and a letter ends a word. Then fewer different pieces are left to encode.
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([,.])(\s|$)", r"\1 \2\3")
     return pc.utf8_split_whitespace(texts)
 
 
@@ -210,7 +213,7 @@ class Encoder:
     """Encodes text as a tokenizer file describes: special tokens first, then
     normalized words, then merges. It remembers up to ``limit`` pieces of text."""
 
-    def __init__(self, spec: dict, limit: int = 500_000):
+    def __init__(self, spec: dict, limit: int = 200_000):
         model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         steps = [n["type"] for n in spec["normalizer"]["normalizers"]]
         if steps != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split":
@@ -325,6 +328,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
                 decoded = pa.array([decoder.decode(ids[a:b]) for a, b in pairwise(bounds)], pa.string())
                 yield arrow.append(batch, token_ids=pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(ids)), decoded=decoded)
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     return docs.mapInArrow(run, schema)
 

@@ -88,7 +88,7 @@ class LibraryEncoder(Encoder):
         self.library = Tokenizer.from_str(text)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known, self.limit = {}, 500_000
+        self.known, self.limit = {}, 300_000
 
     def _learn(self, new: list[str]) -> None:
         # one call for all pieces: its word numbers tell which ids belong to which
