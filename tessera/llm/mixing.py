@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
     The number of copies of a document is the inverse of the Poisson
     distribution with its source's rate at a hash of the document, so reruns
     agree and no counter is shared between tasks. ``copy`` numbers the copies
-    from 1. A null source is a source like any other; sources without text
+    from 1, in place of a column of that name. A null source is a source like any other; sources without text
     and documents that draw 0 are left out; an empty table stays empty.
 
     The rates, one row per source, are written first: Spark then knows their
@@ -68,11 +68,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
     rates.select(F.col("source").alias("of_source"),
                  F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps")).write.parquet(path)
     steps = docs.sparkSession.read.parquet(path)
-    drawn = docs.withColumn("draw", uniform(seed, "doc_id", "text")).join(
-        steps, F.col("source").eqNullSafe(F.col("of_source")))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # keeps its columns apart from those added here
+    drawn = whole.withColumn("draw", uniform(seed, "doc.doc_id", "doc.text")).join(
+        steps, F.col("doc.source").eqNullSafe(F.col("of_source")))
     copies = F.size(F.filter("steps", lambda s: s <= F.col("draw")))
     kept = drawn.withColumn("copies", copies).where("steps IS NOT NULL AND copies > 0")
-    rows = kept.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "text")
-    return (rows.withColumn("place", place).repartition("place")
-            .sortWithinPartitions("place").drop("place"))
+    rows = kept.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    place = F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy", "doc.text")
+    mixed = rows.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    return mixed.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copy"), "copy")

@@ -144,11 +144,11 @@ def personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     path = scratch_path(docs.sparkSession, "disclosive")
     disclosive_terms(found, text=text, **options).write.parquet(path)
     joined = found.withColumn("_key", text_key(text)).join(
-        docs.sparkSession.read.parquet(path).withColumnRenamed("key", "_key"), "_key", "left")
-    joined = joined.withColumn("_w", F.when(F.col("terms").isNotNull(), F.regexp_extract_all(
+        docs.sparkSession.read.parquet(path).toDF("_key", "_terms"), "_key", "left")
+    joined = joined.withColumn("_w", F.when(F.col("_terms").isNotNull(), F.regexp_extract_all(
         text, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>")))
     joined = joined.withColumn("_g", F.when(F.size("_w") > 0, F.split(text, WORD, -1)))
-    more = _spans(len(PATTERNS), F.col("_w"), F.col("_g"), lambda v: F.array_contains("terms", F.lower(v)))
+    more = _spans(len(PATTERNS), F.col("_w"), F.col("_g"), lambda v: F.array_contains("_terms", F.lower(v)))
     outside = F.filter(more, lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return joined.select(*(c for c in docs.columns if c != "spans"), F.concat("spans", outside).alias("spans"))
 

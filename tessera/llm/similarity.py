@@ -101,7 +101,7 @@ def shingle_counts(docs: DataFrame, n: int, bits: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
-    """Per document: ``doc_id``, ``size`` of its set, ``node`` (a hash of the
+    """Per document: ``doc_id``, ``unnamed`` (a hash of its text if it has no id), ``size`` of its set, ``node`` (a hash of the
     set; null if empty), its ``parity`` bits, ``group`` (of the prefix) and ``prefix``."""
     order = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, n, bits))
 
@@ -120,13 +120,13 @@ def prefixes(docs: DataFrame, n: int, percent: int, bits: int) -> DataFrame:
                 np.add.at(node, doc, mixed(hashes))
                 np.add.at(group, doc[early], mixed(hashes[early]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(size, pa.int64()),
+                    [batch.column("doc_id"), batch.column("unnamed"), pa.array(size, pa.int64()),
                      pa.array(mixed(node + size.astype("u8")).view("i8"), mask=size == 0), parity, pa.array(group.view("i8")),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[early].view("i8")))],
-                    names=["doc_id", "size", "node", "parity", "group", "prefix"])
+                    names=["doc_id", "unnamed", "size", "node", "parity", "group", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, node long, parity array<long>, group long, prefix array<long>")
+    return docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed")).mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, unnamed long, size long, node long, parity array<long>, group long, prefix array<long>")
 
 
 def possible(a: str, b: str, percent: int) -> Column:
@@ -146,8 +146,10 @@ def alike(a: str, b: str, percent: int) -> Column:
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select(
-        "node", F.col("first_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+        "node", F.col("first_id").alias("doc_id"), "unnamed")
+    texts = docs.select("doc_id", "text").join(wanted.drop("unnamed"), "doc_id").select("text", "node").union(
+        docs.where("doc_id IS NULL").select("text", F.xxhash64("text").alias("unnamed")).join(
+            wanted.where("doc_id IS NULL"), "unnamed").select("text", "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -188,8 +190,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
     between components is missed.
 
     Ids are of any type that has an order. A null or empty text has no
-    shingles and is its own component. Rows
-    without an id take the component of an equal set, but link nothing.
+    shingles and is its own component. Rows without an id link like any other;
+    a component of such rows only has a null id.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "similar")
 
@@ -199,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, sketch_b
 
     found = stored(prefixes(docs, words, percent, sketch_bits), "prefixes")
     nodes = stored(found.where("node IS NOT NULL").groupBy("node", "size", "group", "parity").agg(
-        F.min("doc_id").alias("first_id")), "nodes")
+        F.min("doc_id").alias("first_id"), F.min("unnamed").alias("unnamed")), "nodes")
     groups = found.where("size > 0").select("size", "group", "prefix").distinct()
     entries = groups.select("*", F.posexplode("prefix").alias("at", "shingle")).select(
         "size", "group", "at", "shingle", F.get("prefix", F.col("at") - 1).alias("previous"))
