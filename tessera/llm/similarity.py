@@ -69,13 +69,14 @@ def shingle_counts(docs: DataFrame, n: int, bits: int) -> np.ndarray:
         total, held, size = np.zeros(1 << bits, "u1"), [], 0
 
         def add() -> None:
-            np.copyto(total, np.minimum(np.bincount(np.concatenate(held), minlength=1 << bits) + total, 255), casting="unsafe")
+            bucket, more = np.unique(np.concatenate(held), return_counts=True)
+            total[bucket] = np.minimum(total[bucket] + more, 255)
 
         for whole in batches:
             for batch in arrow.slices(whole, 1 << 20):
                 held.append(buckets(shingle_sets(Texts(batch.column(0)), n)[0], bits).astype("i4"))
                 size += len(held[-1])
-                if size > 1 << 22:
+                if size > 1 << 20:
                     add()
                     held, size = [], 0
         if held:
