@@ -199,12 +199,42 @@ def test_search_equals_full_scoring(corpus):
     terms = {i: Counter(re.findall(r"[a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))) for i, t in rows}
     held = Counter(w for c in terms.values() for w in c)
     mean = sum(sum(c.values()) for c in terms.values()) / len(terms)
-    found = search.top_documents(corpus, F.col("doc_id") % 20 == 0, k=5, block=4).orderBy("query_id", "rank").collect()
+    found = search.top_documents(corpus, F.col("doc_id") % 20 == 0, k=5, terms_at_once=500).orderBy("query_id", "rank").collect()
     for q in (i for i, _ in rows if i % 20 == 0):
-        scores = sorted((sum(n * math.log(1 + (len(terms) - held[w] + 0.5) / (held[w] + 0.5)) * c[w] * 2.2
-                             / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w, n in terms[q].items() if w in c)
-                         for c in terms.values()), reverse=True)[:5]
-        assert [r["score"] for r in found if r["query_id"] == q] == pytest.approx(scores, rel=1e-3)
+        score = {i: sum(n * math.log(1 + (len(terms) - held[w] + 0.5) / (held[w] + 0.5)) * c[w] * 2.2
+                        / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w, n in terms[q].items() if w in c)
+                 for i, c in terms.items()}
+        best = [(r["score"], r["doc_id"]) for r in found if r["query_id"] == q]
+        assert [s for s, _ in best] == pytest.approx(sorted((s for s in score.values() if s > 0), reverse=True)[:5])
+        assert [s for s, _ in best] == pytest.approx([score[i] for _, i in best])
+        assert best == sorted(best, key=lambda b: (-b[0], b[1]))
+
+
+def test_pruned_search_of_many_shards_loses_nothing(monkeypatch):
+    for name, value in (("SHARD_DOCS", 90), ("DOC_BLOCK", 8), ("QUERY_BLOCK", 7)):
+        monkeypatch.setattr(search, name, value)
+    draw = np.random.RandomState(4)
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(500)]
+    texts = [" ".join(words[min(499, int(w))] for w in draw.zipf(1.3, draw.randint(0, 80))) for _ in range(900)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(i, i + 60)), pa.array(texts[i:i + 60])], names=["doc_id", "text"])
+               for i in range(0, 900, 60)]
+    shards = [search.Shard(row, 30.0) for b in search.index_texts(iter(batches)) for row in b.to_pylist()]
+    assert len(shards) == 15
+    query, term, count, _ = search.term_counts(Texts(pa.array(texts[:40])))
+    known, at = np.unique(term, return_inverse=True)
+    asked = search.Queries(np.arange(40), np.searchsorted(query, np.arange(41)), known, at, count * (1 + known[at] % 7 / 3))
+    best = search.Best(40, 10)
+    for shard in shards:
+        search.search_shard(shard, asked, best)
+    for q in range(40):
+        span = slice(asked.start[q], asked.start[q + 1])
+        weight = dict(zip(known[at[span]].tolist(), asked.weight[span]))
+        every = []
+        for shard in shards:
+            value = np.array([weight.get(t, 0.0) for t in shard.terms.tolist()])
+            scores = np.bincount(shard.doc, shard.impact * np.repeat(value, shard.length), len(shard.ids))
+            every += [(-s, i) for s, i in zip(scores.round(9).tolist(), shard.ids.tolist()) if s > 0]
+        assert [(-s, i) for i, s in zip(best.found[q][0].tolist(), best.found[q][1].round(9).tolist())] == sorted(every)[:10]
 
 
 def test_repeated_queries_have_all_their_results(spark):
