@@ -90,6 +90,12 @@ def test_personal_data_equals_plain_patterns(docs):
         assert row["spans"] == want and row["base_sha256"] == hashlib.sha256(want.encode()).hexdigest()
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    rows = [(0, "ann@mail.example"), (1, "10.0.0.1 10.0.0.2 ann@mail.example"), (2, "+1 (377) 555-0271"), (3, None)]  # made up
+    found = privacy.summarize(privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert sorted(tuple(r)[:5] for r in found.collect()) == [(0, 1, 0, 0, 0), (1, 1, 2, 0, 0), (2, 0, 0, 0, 1), (3, 0, 0, 0, 0)]
+
+
 def test_words_that_give_a_value_away_are_removed(spark):
     rows = [(i, f"w{i} zanzibar lake ann@mail.example {i}th" if i < 6 else f"lake number {i}") for i in range(40)]
     clean = dict(texts_of(privacy.redact(privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))))
