@@ -96,7 +96,7 @@ def validate_users(raw_users: DataFrame) -> tuple[DataFrame, DataFrame]:
     rules = {f"missing_{c}": F.col(c).isNull() for c in RAW_USERS.fieldNames()}
     rules["user_id_too_long"] = F.length("user_id") > 20
     rules["bad_age"] = F.col("age").isNotNull() & age.isNull()
-    valid, rejected = quality.validate(raw_users, rules)
+    valid, rejected = quality.validate(raw_users, rules, stored=True)
     return valid.withColumn("age", age), rejected
 
 
@@ -107,7 +107,7 @@ def validate_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     rules = {f"missing_{c}": F.col(c).isNull() for c in RAW_ORDERS.fieldNames()}
     for c, kind in ints.items():
         rules[f"bad_{c}"] = F.col(c).isNotNull() & quality.coerce_int(c, kind).isNull()
-    valid, rejected = quality.validate(raw_orders, rules)
+    valid, rejected = quality.validate(raw_orders, rules, stored=True)
     return valid.withColumns({c: quality.coerce_int(c, kind) for c, kind in ints.items()}), rejected
 
 

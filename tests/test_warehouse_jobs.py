@@ -95,3 +95,19 @@ def test_orders_without_an_id_count_once_each(spark, tmp_out):
     for _ in range(2):  # the second run loads the same workbooks again
         mart = warehouse.run_spend_mart(spark, paths, f"{tmp_out}/ns")
         assert [str(r.total_price) for r in mart.collect()] == ["50.00"]
+
+
+def test_raw_orders_are_read_once(spark, tmp_out):
+    # made-up users and orders; the last order has a broken quantity
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    users = spark.createDataFrame([("u1", "Ann", "Lee", "30", "a@mail.example", "+7", "01")], warehouse.RAW_USERS)
+    orders = spark.createDataFrame([("1", "pen", "2", "3", "6", "01", "u1"), ("2", "cup", "x", "3", "6", "01", "u1")],
+                                   warehouse.RAW_ORDERS)
+    out = warehouse.run_customer_dds(spark, users, orders.mapInArrow(passed, orders.schema), tmp_out)
+    assert [r["order_id"] for r in out["orders"].collect()] == [1] and seen.value == 2
