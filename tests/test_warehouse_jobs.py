@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.plans import sessions as session_jobs
-from tessera.plans import warehouse
+from tessera.plans import deliveries, warehouse
 from tests.test_jobs import _xlsx
 
 
@@ -111,3 +111,16 @@ def test_raw_orders_are_read_once(spark, tmp_out):
                                    warehouse.RAW_ORDERS)
     out = warehouse.run_customer_dds(spark, users, orders.mapInArrow(passed, orders.schema), tmp_out)
     assert [r["order_id"] for r in out["orders"].collect()] == [1] and seen.value == 2
+
+
+def test_names_of_deliveries_come_from_stored_rows(spark, tmp_out, monkeypatch):
+    plans, assign = [], deliveries.tbl.assign_keys
+
+    def watched(incoming, *rest):
+        plans.append(incoming._jdf.queryExecution().optimizedPlan().toString())
+        return assign(incoming, *rest)
+
+    monkeypatch.setattr(deliveries.tbl, "assign_keys", watched)
+    raw = spark.createDataFrame([], deliveries.LANDED)
+    deliveries.load_deliveries(spark, raw, spark.createDataFrame([(1,)], "order_id long"), tmp_out)
+    assert len(plans) == 3 and not any("Aggregate" in plan for plan in plans)
