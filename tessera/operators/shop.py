@@ -38,11 +38,11 @@ def detail_products(raw_products: DataFrame) -> DataFrame:
 
 def product_rejects(raw_products: DataFrame) -> DataFrame:
     """Distinct raw product rows that cannot enter the detail layer."""
-    return (raw_products.distinct()
+    return (raw_products
             .withColumn("reasons", failed_rules({
                 "bad_product_id": ~valid_id("product_id"),
                 "missing_product_name": F.col("product_name").isNull()}))
-            .where(F.size("reasons") > 0))
+            .where(F.size("reasons") > 0).distinct())
 
 
 def detail_orders(raw_orders: DataFrame) -> DataFrame:
@@ -55,11 +55,11 @@ def detail_orders(raw_orders: DataFrame) -> DataFrame:
 
 def order_rejects(raw_orders: DataFrame) -> DataFrame:
     """Distinct raw order rows that cannot enter the detail layer."""
-    return (raw_orders.distinct()
+    return (raw_orders
             .withColumn("reasons", failed_rules({
                 "bad_order_id": ~valid_id("order_id"),
                 "missing_order_date": F.col("order_date").isNull()}))
-            .where(F.size("reasons") > 0))
+            .where(F.size("reasons") > 0).distinct())
 
 
 def _item_rules(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
@@ -67,18 +67,19 @@ def _item_rules(raw_items: DataFrame, orders: DataFrame, products: DataFrame,
     """Raw item rows (exact repeats once when ``distinct``) with normalized
     ids and parent flags, and the rules as broken-conditions. Parent checks
     are left joins on the key-unique detail parents."""
-    src = raw_items.distinct() if distinct else raw_items
-    items = src.select(
-        "*", norm_id("item_id").alias("_iid"), norm_id("order_id").alias("_oid"),
-        norm_id("product_id").alias("_pid"))
-    known_orders = orders.select(F.col("order_id").alias("_oid"), F.lit(True).alias("_has_order"))
-    known_products = products.select(F.col("product_id").alias("_pid"),
+    items = raw_items.distinct() if distinct else raw_items
+    known_orders = orders.select(F.col("order_id").alias("_known_order"), F.lit(True).alias("_has_order"))
+    known_products = products.select(F.col("product_id").alias("_known_product"),
                                      F.lit(True).alias("_has_product"))
     # Both parents hold one row per key. Adaptive execution measures them at
     # run time and broadcasts whichever turns out small; otherwise the joins
-    # stay shuffled, with skewed partitions (a hot product) split.
-    items = (items.join(known_orders, "_oid", "left")
-             .join(known_products, "_pid", "left"))
+    # stay shuffled, with skewed partitions (a hot product) split. Normal
+    # forms of the ids are added afterwards, so they aren't shuffled too.
+    items = (items.join(known_orders, norm_id("order_id") == F.col("_known_order"), "left")
+             .join(known_products, norm_id("product_id") == F.col("_known_product"), "left")
+             .drop("_known_order", "_known_product")
+             .select("*", norm_id("item_id").alias("_iid"), norm_id("order_id").alias("_oid"),
+                     norm_id("product_id").alias("_pid")))
     ok_order, ok_product = valid_id("order_id"), valid_id("product_id")
     rules = {
         "bad_item_id": ~valid_id("item_id"),
@@ -110,9 +111,9 @@ def _valid_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -
 
 
 def tag_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct raw item rows with the sorted names of the rules they break
-    (empty for valid rows)."""
-    return _tag_items(raw_items, orders, products)
+    """Raw item rows, repeats included, with the sorted names of the rules
+    they break (empty for valid rows)."""
+    return _tag_items(raw_items, orders, products, distinct=False)
 
 
 def detail_items(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,14 +140,14 @@ def detail_of(tagged: DataFrame) -> DataFrame:
 def item_rejects(raw_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct raw item rows breaking at least one rule, as landed, with the
     sorted rule names."""
-    return rejects_of(_tag_items(raw_items, orders, products))
+    return rejects_of(tag_items(raw_items, orders, products))
 
 
 def rejects_of(tagged: DataFrame) -> DataFrame:
-    """Rejected rows from tagged raw rows (see ``item_rejects``)."""
+    """Distinct rejected rows from tagged raw rows (see ``item_rejects``)."""
     return (tagged.where(F.size("reasons") > 0)
             .select("item_id", "order_id", "product_id", "quantity", "price", "total_price",
-                    "reasons"))
+                    "reasons").distinct())
 
 
 def item_constraint_audit(raw_items: DataFrame, raw_orders: DataFrame,

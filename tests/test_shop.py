@@ -60,3 +60,14 @@ def test_surrogate_keys_continue(spark, tmp_out):
     got = {r["product_name"]: r["product_key"]
            for r in plans.assign_product_keys(spark, second, tmp_out).collect()}
     assert got == {"a": 1, "b": 2, "0": 3, "c": 4}
+
+
+def test_items_are_judged_before_repeats_are_removed(spark):
+    from tessera.operators import shop as ops
+    # made-up items with a broken id, one of them twice
+    items = spark.createDataFrame([("i1", "o", "p", 1, 2.0, 2.0), ("i1", "o", "p", 1, 2.0, 2.0), ("i2", "o", "p", 1, 2.0, 2.0)],
+                                  "item_id string, order_id string, product_id string, quantity int, price double, total_price double")
+    orders, products = spark.createDataFrame([], "order_id string"), spark.createDataFrame([], "product_id string")
+    tagged = ops.tag_items(items, orders, products)
+    assert "Aggregate" not in tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["item_id"] for r in ops.rejects_of(tagged).collect()) == ["i1", "i2"]
