Sales statistics (sales_stats_mart): sum the days once for ids and mart

Symptom: a refresh read all detail items and orders twice and joined and summed them again for the same days.
Evidence: over 1.4 million order items the job read 4,637,642 rows and shuffled 719 MB; the stages of the daily sums ran once to number the days and once more to write the mart.
Fix: the sums per day are computed once into a staging table, from which both the ids and the mart's rows are made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1532 -> 1306 s, shuffle 7.30 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 4.80 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 6997 -> 5293 s, shuffle 44.11 -> 35.34 GB, spill 0.00 -> 0.00 GB, read 45.19 -> 28.84 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 206 -> 202 MB; with hot keys, at 1 GB of input CPU 1440 -> 1234 s, shuffle 6.03 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.25 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -87,14 +87,16 @@ def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:
 def refresh_sales_stats(spark: SparkSession, ns: str) -> DataFrame:
     """Update the sales statistics mart from the whole detail layer: per day
     its sales and best product. A stored day keeps its ``stat_id``."""
-    fresh = ops.daily_sales(spark.read.parquet(f"{ns}/dds/order_items"), spark.read.parquet(f"{ns}/dds/orders"))
+    items, orders = spark.read.parquet(f"{ns}/dds/order_items"), spark.read.parquet(f"{ns}/dds/orders")
     mart = tbl.VersionedTable(spark, f"{ns}/data_mart/dm_sales_stats")
     stored = None if mart.path is None else mart.read()
-    ids = tbl.assign_keys(fresh, stored, "period", "stat_id")
-    if stored is None:
-        return mart.replace(fresh.join(ids, "period"))
-    ids = ids.unionByName(stored.select("period", "stat_id"))
-    return mart.replace(tbl.upsert(stored, fresh.join(ids, "period").select(*stored.columns), "period"))
+    # both the ids and the mart's rows are made from the days, which have few rows
+    with tbl.staging_table(spark, ops.daily_sales(items, orders), "daily_sales") as fresh:
+        ids = tbl.assign_keys(fresh, stored, "period", "stat_id")
+        if stored is None:
+            return mart.replace(fresh.join(ids, "period"))
+        ids = ids.unionByName(stored.select("period", "stat_id"))
+        return mart.replace(tbl.upsert(stored, fresh.join(ids, "period").select(*stored.columns), "period"))
 
 
 def run_sales_stats(spark: SparkSession, raw_products: DataFrame, raw_orders: DataFrame,

@@ -116,6 +116,19 @@ def test_sales_stats_keep_ids_and_take_changes(spark, data_root, tmp_out):
     assert later.pop(dt.date(2030, 1, 1))["stat_id"] == len(first) + 1 and later == first
 
 
+def test_sales_are_summed_once(spark, data_root, tmp_out, monkeypatch):
+    plans, assign = [], shop.tbl.assign_keys
+
+    def watched(incoming, *rest):
+        plans.append(incoming._jdf.queryExecution().optimizedPlan().toString())
+        return assign(incoming, *rest)
+
+    monkeypatch.setattr(shop.tbl, "assign_keys", watched)
+    for _ in range(2):
+        shop.sales_stats_mart(spark, os.path.join(data_root, "odd"), tmp_out)
+    assert len(plans) == 2 and not any("Aggregate" in plan or "order_items" in plan for plan in plans)
+
+
 def test_no_shows(spark):
     at = dt.datetime(2026, 1, 1)
     flights = spark.createDataFrame([(1, at), (2, None), (3, at), (4, at)], "flight_id long, actual_departure timestamp_ntz")
