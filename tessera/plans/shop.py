@@ -15,6 +15,7 @@ half-written mart and no path is overwritten while it is being read.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,21 +40,32 @@ def _quarantine(rejects: DataFrame, ns: str, table: str, run_id: str) -> None:
     rejects.write.mode("append").parquet(f"{ns}/dds/rejects/{table}/run_id={run_id}")
 
 
+@contextlib.contextmanager
+def _read_once(rows: DataFrame):
+    """``rows`` for several uses inside the block, computed for the first of them only."""
+    kept = rows.select("*").persist()  # a plan of its own: a caller's cache of the same rows stays
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def load_detail_products(spark: SparkSession, raw_products: DataFrame, ns: str,
                          run_id: str | None = None) -> DataFrame:
     """Validate raw products, quarantine rejects, append new product ids."""
     run_id = run_id or uuid.uuid4().hex
-    _quarantine(ops.product_rejects(raw_products), ns, "products", run_id)
-    return _append_new(spark, ops.detail_products(raw_products), f"{ns}/dds/products",
-                       "product_id")
+    with _read_once(raw_products) as raw:
+        _quarantine(ops.product_rejects(raw), ns, "products", run_id)
+        return _append_new(spark, ops.detail_products(raw), f"{ns}/dds/products", "product_id")
 
 
 def load_detail_orders(spark: SparkSession, raw_orders: DataFrame, ns: str,
                        run_id: str | None = None) -> DataFrame:
     """Validate raw orders, quarantine rejects, append new order ids."""
     run_id = run_id or uuid.uuid4().hex
-    _quarantine(ops.order_rejects(raw_orders), ns, "orders", run_id)
-    return _append_new(spark, ops.detail_orders(raw_orders), f"{ns}/dds/orders", "order_id")
+    with _read_once(raw_orders) as raw:
+        _quarantine(ops.order_rejects(raw), ns, "orders", run_id)
+        return _append_new(spark, ops.detail_orders(raw), f"{ns}/dds/orders", "order_id")
 
 
 def load_detail_items(spark: SparkSession, raw_items: DataFrame, ns: str,
@@ -64,12 +76,9 @@ def load_detail_items(spark: SparkSession, raw_items: DataFrame, ns: str,
     orders = spark.read.parquet(f"{ns}/dds/orders")
     products = spark.read.parquet(f"{ns}/dds/products")
     # rules are evaluated once; rejects and detail rows both read the result
-    tagged = ops.tag_items(raw_items, orders, products).persist()
-    try:
+    with _read_once(ops.tag_items(raw_items, orders, products)) as tagged:
         _quarantine(ops.rejects_of(tagged), ns, "order_items", run_id)
         return _append_new(spark, ops.detail_of(tagged), f"{ns}/dds/order_items", "item_id")
-    finally:
-        tagged.unpersist()
 
 
 def refresh_popularity_mart(spark: SparkSession, ns: str) -> DataFrame:

@@ -2,7 +2,9 @@
 a rerun adds no detail rows and leaves the mart unchanged; valid plus
 rejected rows cover the raw rows."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -71,3 +73,32 @@ def test_items_are_judged_before_repeats_are_removed(spark):
     tagged = ops.tag_items(items, orders, products)
     assert "Aggregate" not in tagged._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r["item_id"] for r in ops.rejects_of(tagged).collect()) == ["i1", "i2"]
+
+
+def test_landed_rows_are_read_once(spark, tmp_out):
+    # made-up shop rows: repeats, nulls, ids in other case, and rows without parents
+    p, o, i = (f"{n}0000000-0000-4000-8000-00000000000a" for n in "123")
+    tables = [([(p, "pen"), (p, "pen"), (p.upper(), "cup"), (p, None), ("x", "pen")], "product_id string, product_name string"),
+              ([(o, dt.datetime(2026, 1, 2)), (f" {o}", dt.datetime(2026, 1, 1)), (o, None), (None, None)],
+               "order_id string, order_date timestamp_ntz"),
+              ([(i, o, p, 2, 1.0, 2.0), (i, o, p, 2, 1.0, 2.0), (i.upper(), o, p.upper(), 1, 1.0, 1.0), (None, o, i, None, 1.0, 1.0)],
+               "item_id string, order_id string, product_id string, quantity int, price double, total_price double")]
+    seen = [spark.sparkContext.accumulator(0) for _ in tables]
+
+    def watched(rows, schema, count):
+        def passed(batches):
+            for batch in batches:
+                count.add(batch.num_rows)
+                yield batch
+
+        df = spark.createDataFrame(rows, schema)
+        return df.mapInArrow(passed, df.schema)
+
+    products, orders, items = (watched(*t, n) for t, n in zip(tables, seen, strict=True))
+    found = [plans.load_detail_products(spark, products, tmp_out), plans.load_detail_orders(spark, orders, tmp_out),
+             plans.load_detail_items(spark, items, tmp_out)]
+    assert [n.value for n in seen] == [5, 4, 4]
+    assert [[tuple(r) for r in t.collect()] for t in found] == [
+        [(p, "cup")], [(o, dt.datetime(2026, 1, 1))], [(i, o, p, 1, Decimal("1.00"), Decimal("1.00"))]]
+    rejects = spark.read.parquet(f"{tmp_out}/dds/rejects/order_items").collect()
+    assert [r["reasons"] for r in rejects] == [["bad_item_id", "missing_quantity", "unknown_product"]]
