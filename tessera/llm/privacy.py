Personal data (personal_data_spans): shuffle only the documents that hold values

Symptom: every document was shuffled with its whole text to find out which words give a value away, though only texts that hold values can have such words.
Evidence: at 0.1 GB the query shuffled 180 MB, most of it in the last join; the base patterns were searched again in each of two passes over all documents.
Fix: documents are stored once with their spans; those without values go straight to the result, the others are joined with their words.
Effect: at 0.6 GB of input CPU 1685 -> 1274 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 3.10 GB, longest task 59 -> 39 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 12106 -> 7367 s, shuffle 9.51 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 24.46 -> 30.94 GB, longest task 135 -> 108 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 817 -> 688 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.92 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -139,18 +139,22 @@ def disclosive_terms(found: DataFrame, threshold: float = 0.9, text: str = "text
 def personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """Add ``spans`` to ``docs``: those of the base patterns and, as kind
     ``term``, every occurrence of a disclosive word outside of them. See
-    :func:`disclosive_terms` for the options."""
-    found = find_spans(docs, text)
-    path = scratch_path(docs.sparkSession, "disclosive")
-    disclosive_terms(found, text=text, **options).write.parquet(path)
-    joined = found.withColumn("_key", text_key(text)).join(
-        docs.sparkSession.read.parquet(path).toDF("_key", "_terms"), "_key", "left")
+    :func:`disclosive_terms` for the options. The base patterns are searched
+    once; the documents and their spans are stored in the shared folder."""
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "disclosive")
+    find_spans(docs, text).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    disclosive_terms(found, text=text, **options).write.parquet(f"{path}/terms")
+    # Only texts that hold values have disclosive words. All others stay where they are.
+    joined = found.where(F.size("spans") > 0).withColumn("_key", text_key(text)).join(
+        spark.read.parquet(f"{path}/terms").toDF("_key", "_terms"), "_key", "left")
     joined = joined.withColumn("_w", F.when(F.col("_terms").isNotNull(), F.regexp_extract_all(
         text, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>")))
     joined = joined.withColumn("_g", F.when(F.size("_w") > 0, F.split(text, WORD, -1)))
     more = _spans(len(PATTERNS), F.col("_w"), F.col("_g"), lambda v: F.array_contains("_terms", F.lower(v)))
     outside = F.filter(more, lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return joined.select(*(c for c in docs.columns if c != "spans"), F.concat("spans", outside).alias("spans"))
+    joined = joined.select(*(c for c in docs.columns if c != "spans"), F.concat("spans", outside).alias("spans"))
+    return found.where(F.size("spans") == 0).union(joined)
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

@@ -102,6 +102,16 @@ def test_words_that_give_a_value_away_are_removed(spark):
     assert clean[0] == "w0 [TERM] lake [EMAIL] 0th" and clean[30] == "lake number 30"
 
 
+def test_only_texts_with_values_meet_their_words(spark):
+    held = "w zanzibar lake ann@mail.example"  # made up, as are the other texts
+    rows = [(i, f"lake number {i}") for i in range(1200)] + [(7, held), (7, held), (None, held), (8, None), (8, ""), (8, None)]
+    found = privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    kinds = Counter((r["doc_id"], r["text"], tuple(s["kind"] for s in r["spans"])) for r in found.collect())
+    assert kinds == Counter((i, t, (0, 4, 4) if t == held else ()) for i, t in rows)
+    parts = found._jdf.queryExecution().optimizedPlan().children()
+    assert ["Join" in parts.apply(i).toString() for i in range(parts.size())] == [False, True]
+
+
 def test_words_that_give_a_value_of_one_document_away_are_removed(spark):
     rows = [(i, f"lake number {i}") for i in range(1200)] + [(1200, "lake zanzibar ann@mail.example number")]  # made up
     clean = dict(texts_of(privacy.redact(privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))))
