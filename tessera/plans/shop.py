@@ -42,12 +42,17 @@ def _quarantine(rejects: DataFrame, ns: str, table: str, run_id: str) -> None:
 
 @contextlib.contextmanager
 def _read_once(rows: DataFrame):
-    """``rows`` for several uses inside the block, computed for the first of them only."""
-    kept = rows.select("*").persist()  # a plan of its own: a caller's cache of the same rows stays
+    """``rows`` for several uses inside the block, computed for the first of
+    them only. Rows that the caller keeps already stay kept."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
+        yield rows
+        return
+    rows.persist()
     try:
-        yield kept
+        yield rows
     finally:
-        kept.unpersist()
+        rows.unpersist()
 
 
 def load_detail_products(spark: SparkSession, raw_products: DataFrame, ns: str,

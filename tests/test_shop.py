@@ -102,3 +102,13 @@ def test_landed_rows_are_read_once(spark, tmp_out):
         [(p, "cup")], [(o, dt.datetime(2026, 1, 1))], [(i, o, p, 1, Decimal("1.00"), Decimal("1.00"))]]
     rejects = spark.read.parquet(f"{tmp_out}/dds/rejects/order_items").collect()
     assert [r["reasons"] for r in rejects] == [["bad_item_id", "missing_quantity", "unknown_product"]]
+
+
+def test_rows_kept_by_the_caller_stay_kept(spark, tmp_out):
+    orders = spark.createDataFrame([("x", None)], "order_id string, order_date timestamp_ntz")  # made up
+    plans.load_detail_orders(spark, orders, f"{tmp_out}/a")
+    assert not orders.storageLevel.useMemory
+    orders.persist()
+    plans.load_detail_orders(spark, orders, f"{tmp_out}/b")
+    assert orders.storageLevel.useMemory
+    orders.unpersist()
